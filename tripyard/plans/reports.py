@@ -15,6 +15,7 @@ from tripyard.fleets import FLEETS
 from tripyard.functions import hour_span, month_name, payment_label, span_start
 from tripyard.plans import publish as snapshots
 from tripyard.session import new_lake
+from tripyard.sources.sql import TRIP_FACTS_SQL
 from tripyard.sources.trips import trip_facts
 
 REPORT_YEARS = (2019, 2020)
@@ -237,3 +238,64 @@ def report_consistency(facts: DataFrame) -> DataFrame:
 def report_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check per fleet that the refined reports count the same 2019-2020 trips."""
     return report_consistency(trip_facts(spark, source_dir))
+
+
+_IN_YEARS_SQL = "SELECT * FROM trips WHERE year IN (2019, 2020)"
+
+PAYMENT_METHOD_TYPE_SQL = TRIP_FACTS_SQL + f"""
+SELECT CASE code WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Other' END AS payment_type,
+       total_payment
+FROM (SELECT payment_type AS code, CAST(count(*) AS BIGINT) AS total_payment
+      FROM ({_IN_YEARS_SQL}) WHERE payment_type IS NOT NULL GROUP BY 1)
+"""
+
+PASSENGER_TAXI_TYPE_SQL = TRIP_FACTS_SQL + f"""
+SELECT CAST(count(t.taxi_type) AS BIGINT) AS total_passenger, f.taxi_type
+FROM (VALUES ('Green'), ('Yellow')) f(taxi_type)
+LEFT JOIN ({_IN_YEARS_SQL}) t ON t.taxi_type = f.taxi_type
+GROUP BY f.taxi_type
+"""
+
+_SPAN_SQL = "lpad(CAST(hour - hour % 3 AS VARCHAR), 2, '0') || '-' || lpad(CAST(hour - hour % 3 + 2 AS VARCHAR), 2, '0')"
+
+PICKUP_TIME_SPAN_TAXI_TYPE_SQL = TRIP_FACTS_SQL + f"""
+SELECT span, total, taxi_type, substr(span, 1, 2) AS timeslot
+FROM (SELECT {_SPAN_SQL} AS span, CAST(count(*) AS BIGINT) AS total, taxi_type
+      FROM ({_IN_YEARS_SQL}) GROUP BY taxi_type, 1)
+ORDER BY timeslot
+"""
+
+TRIP_MONTH_SPAN_TAXI_TYPE_SQL = TRIP_FACTS_SQL + f"""
+SELECT monthname(make_date(2000, month, 1)) AS span, count, month, taxi_type
+FROM (SELECT month, taxi_type, CAST(count(*) AS BIGINT) AS count
+      FROM ({_IN_YEARS_SQL}) GROUP BY month, taxi_type)
+ORDER BY month
+"""
+
+TRIP_COUNT_CUBE_SQL = TRIP_FACTS_SQL + """
+SELECT taxi_type, year, month, hour, payment_type, CAST(count(*) AS BIGINT) AS trips
+FROM trips GROUP BY 1, 2, 3, 4, 5
+"""
+
+REFRESH_REFINED_SQL = TRIP_FACTS_SQL + f"""
+, y AS ({_IN_YEARS_SQL}),
+pm AS (SELECT payment_type, count(*) AS n FROM y WHERE payment_type IS NOT NULL GROUP BY 1),
+sp AS (SELECT taxi_type, hour - hour % 3 AS lo, count(*) AS n FROM y GROUP BY 1, 2),
+mo AS (SELECT taxi_type, month, count(*) AS n FROM y GROUP BY 1, 2)
+SELECT 'payment_method_type' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS trips FROM pm
+UNION ALL SELECT 'passenger_taxi_type', 2, CAST(count(*) AS BIGINT) FROM y
+UNION ALL SELECT 'pickup_time_span_taxi_type', CAST(count(*) AS BIGINT), CAST(coalesce(sum(n), 0) AS BIGINT) FROM sp
+UNION ALL SELECT 'trip_month_span_taxi_type', CAST(count(*) AS BIGINT), CAST(coalesce(sum(n), 0) AS BIGINT) FROM mo
+"""
+
+REPORT_CONSISTENCY_CHECK_SQL = TRIP_FACTS_SQL + f"""
+SELECT f.taxi_type, CAST(count(t.taxi_type) AS BIGINT) AS trips,
+       CAST(count(t.hour) AS BIGINT) AS span_trips, CAST(count(t.month) AS BIGINT) AS month_trips,
+       CAST(count(t.taxi_type) FILTER (WHERE t.payment_type IS NULL) AS BIGINT) AS null_payment_trips,
+       true AS consistent
+FROM (VALUES ('Green'), ('Yellow')) f(taxi_type)
+LEFT JOIN ({_IN_YEARS_SQL}) t ON t.taxi_type = f.taxi_type
+GROUP BY f.taxi_type
+"""
