@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.session import hadoop_fs, list_dir, path_exists
+from tripyard.session import list_dir, path_exists
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -57,7 +57,7 @@ def publish(
     table_root: str,
     partition_by: tuple[str, ...] = (),
     compression: str = "snappy",
-    manifest: bool = True,
+    manifest: bool = False,
 ) -> int:
     """Write ``df`` as the table's next version and return its number."""
     spark = df.sparkSession
@@ -87,18 +87,8 @@ def read_version(
 
 
 def data_files(spark: SparkSession, table_root: str, version: int) -> list[str]:
-    """Data files of one version, found by a recursive listing of its folder."""
-    fs, jpath = hadoop_fs(spark, version_path(table_root, version))
-    files = []
-    iterator = fs.listFiles(jpath, True)
-    while iterator.hasNext():
-        status = iterator.next()
-        path = status.getPath()
-        name = path.getName()
-        if name.startswith(("_", ".")):
-            continue
-        files.append(path.toString())
-    return sorted(files)
+    """Data files of one version, as Spark's file index lists them."""
+    return sorted(read_version(spark, table_root, version).inputFiles())
 
 
 def manifest_path(table_root: str, version: int) -> str:

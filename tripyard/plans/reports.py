@@ -144,7 +144,7 @@ def read_report(spark: SparkSession, table_root: str, name: str, version: int |
 def publish_report(spark: SparkSession, report: DataFrame, name: str, refined_root: str) -> DataFrame:
     """Publish one report as a new version and return it read back."""
     table_root = f"{refined_root.rstrip('/')}/{name}"
-    version = snapshots.publish(report.coalesce(1), table_root)
+    version = snapshots.publish(report.coalesce(1), table_root, manifest=True)
     return read_report(spark, table_root, name, version)
 
 
@@ -181,7 +181,7 @@ def refresh_from_facts(spark: SparkSession, facts: DataFrame, refined_root: str)
         for name in REFINED_TABLES:
             report = REPORT_BUILDERS[name](cube)
             table_root = f"{refined_root.rstrip('/')}/{name}"
-            version = snapshots.publish(report.coalesce(1), table_root)
+            version = snapshots.publish(report.coalesce(1), table_root, manifest=True)
             summary.append((name, table_root, version))
     finally:
         cube.unpersist()
