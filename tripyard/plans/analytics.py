@@ -17,7 +17,9 @@ from tripyard.sources.sql import TRIP_FACTS_SQL, ZONES_SQL
 from tripyard.sources.trips import read_table, trip_facts
 from tripyard.sources.zones import parse_zone_lines, zone_attributes
 
-_has_pickup = F.col("pickup_datetime").isNotNull()
+
+def _has_pickup():
+    return F.col("pickup_datetime").isNotNull()
 
 
 def zones_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ GROUP BY t.taxi_type, t.pickup_location_id, z.borough, z.zone
 
 def borough_month_totals(facts: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", "pickup_location_id", "year", "month")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -86,7 +88,7 @@ def airport_totals(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("location_id").alias("pickup_location_id")
     )
     per_zone = (
-        facts.where(_has_pickup & F.col("pickup_location_id").isNotNull())
+        facts.where(_has_pickup() & F.col("pickup_location_id").isNotNull())
         .groupBy("taxi_type", "pickup_location_id", "year", "month")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
     )
@@ -147,7 +149,7 @@ GROUP BY taxi_type, role, location_id
 
 def daily_totals(facts: DataFrame) -> DataFrame:
     return (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", F.to_date("pickup_datetime").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
     )
@@ -168,7 +170,7 @@ GROUP BY 1, 2
 
 def cumulative_daily(facts: DataFrame) -> DataFrame:
     daily = (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", F.to_date("pickup_datetime").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -196,7 +198,7 @@ FROM (SELECT taxi_type, CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count
 
 def weekday_hour_counts(facts: DataFrame) -> DataFrame:
     counts = (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy(
             "taxi_type",
             (F.weekday("pickup_datetime") + 1).alias("weekday"),
@@ -246,7 +248,7 @@ FROM trips GROUP BY 1, 2, 3
 
 def congestion_totals(facts: DataFrame) -> DataFrame:
     return (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", "year", "month")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -271,7 +273,7 @@ FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
 
 def monthly_counts(facts: DataFrame) -> DataFrame:
     return (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", "year", "month")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -308,7 +310,7 @@ FROM m a LEFT JOIN m b ON a.taxi_type = b.taxi_type AND b.idx = a.idx - 1
 
 def vendor_shares(facts: DataFrame) -> DataFrame:
     counts = (
-        facts.where(_has_pickup)
+        facts.where(_has_pickup())
         .groupBy("taxi_type", "year", "month", "vendor_id")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -550,7 +552,7 @@ WHERE rank <= 20
 
 def zone_ranks(facts: DataFrame, k: int = 10) -> DataFrame:
     counts = (
-        facts.where(_has_pickup & F.col("pickup_location_id").isNotNull())
+        facts.where(_has_pickup() & F.col("pickup_location_id").isNotNull())
         .groupBy("taxi_type", "year", "month", "pickup_location_id")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -579,7 +581,7 @@ WHERE rank <= 10
 
 def busiest_hours(facts: DataFrame) -> DataFrame:
     hourly = (
-        facts.where(_has_pickup & F.col("pickup_location_id").isNotNull())
+        facts.where(_has_pickup() & F.col("pickup_location_id").isNotNull())
         .groupBy("taxi_type", "pickup_location_id", F.hour("pickup_datetime").alias("hour"))
         .agg(F.count(F.lit(1)).alias("hour_trips"))
     )
@@ -688,7 +690,7 @@ QUANTILE_ACCURACY = 10_000
 
 def distinct_od_estimates(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = facts.where(
-        _has_pickup & F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
+        _has_pickup() & F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
     )
     return rows.groupBy("taxi_type", "year", "month").agg(
         F.approx_count_distinct(
