@@ -32,17 +32,15 @@ def duckdb_rows(sql: str, source_dir: str) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, str(type(v)), f"{v:.4g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def normalized(rows) -> list[tuple]:
