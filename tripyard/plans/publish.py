@@ -6,8 +6,8 @@ publish writes a complete new version; a version counts only once Spark's
 earlier versions stay readable. Nothing is ever deleted: replacing a table
 means publishing a new version.
 
-Each version also gets a manifest, a text file listing its data files, under
-``_manifests/v000NNN`` for readers that do not know about versions. This
+A version can also get a manifest, a text file listing its data files, at
+``_manifests/v000NNN/manifest`` for readers that do not know about versions. This
 assumes one writer per table at a time; it is not a full ACID protocol.
 """
 
@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.session import list_dir, path_exists
+from tripyard.session import hadoop_fs, list_dir, path_exists
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -96,11 +96,23 @@ def manifest_path(table_root: str, version: int) -> str:
 
 
 def write_manifest(spark: SparkSession, table_root: str, version: int) -> str:
-    """List the version's data files, one path per line."""
+    """List the version's data files, one path per line, in ``manifest``.
+
+    The listing is metadata (file names only), written by the driver through
+    the Hadoop file system: first to a hidden name, then renamed, so a reader
+    never sees a partial manifest."""
     files = data_files(spark, table_root, version)
     target = manifest_path(table_root, version)
-    rows = spark.createDataFrame([(f,) for f in files], "path string")
-    rows.coalesce(1).write.mode("errorifexists").text(target)
+    fs, folder = hadoop_fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    partial = jvm.org.apache.hadoop.fs.Path(folder, "_manifest.partial")
+    out = fs.create(partial, False)
+    try:
+        out.write(bytearray("".join(f"{f}\n" for f in files).encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(partial, jvm.org.apache.hadoop.fs.Path(folder, "manifest")):
+        raise IOError(f"could not complete the manifest of {target}")
     return target
 
 
@@ -108,7 +120,7 @@ def read_manifest(spark: SparkSession, table_root: str, version: int | None = No
     """Files named by a version's manifest (the current version by default)."""
     if version is None:
         version = current_version(spark, table_root)
-    return spark.read.text(manifest_path(table_root, version)).select(F.col("value").alias("path"))
+    return spark.read.text(f"{manifest_path(table_root, version)}/manifest").select(F.col("value").alias("path"))
 
 
 def read_from_manifest(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame:

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.fleets import FLEETS, Fleet
-from tripyard.functions import as_int_code
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,33 +42,31 @@ def read_raw_files(spark: SparkSession, paths: list[str], fleet: Fleet) -> DataF
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _pickup(df: DataFrame, fleet: Fleet) -> Column:
-    lower = {c.lower(): c for c in df.columns}
-    actual = lower.get(fleet.pickup.lower())
-    if actual is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.col(f"`{actual}`").try_cast("timestamp_ntz")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def standardized_fleet(df: DataFrame, fleet: Fleet) -> DataFrame:
-    """Raw rows of one fleet in the trusted shape (see module docstring)."""
+    """Raw rows of one fleet in the trusted shape (see module docstring).
+
+    The projection is sent to Spark as one list of SQL expressions, so
+    building it costs one call however many columns a fleet has."""
     lower = {c.lower(): c for c in df.columns}
-    columns = []
+    expressions = []
     for raw_name, raw_type in fleet.raw_columns:
         if raw_name in fleet.drops:
             continue
-        target = fleet.renames.get(raw_name, raw_name)
+        target = _quoted(fleet.renames.get(raw_name, raw_name))
         actual = lower.get(raw_name.lower())
-        if raw_name == "payment_type":
-            value = as_int_code(F.col(f"`{actual}`")) if actual else F.lit(None).cast("int")
-        elif actual is None:
-            value = F.lit(None).cast(raw_type)
+        spark_type = "int" if raw_name == "payment_type" else raw_type
+        if actual is None:
+            expressions.append(f"CAST(NULL AS {spark_type}) AS {target}")
         else:
-            value = F.col(f"`{actual}`").try_cast(raw_type)
-        columns.append(value.alias(target))
-    pickup = _pickup(df, fleet)
-    columns += [F.year(pickup).alias("year"), F.month(pickup).alias("month")]
-    return df.select(*columns)
+            expressions.append(f"try_cast({_quoted(actual)} AS {spark_type}) AS {target}")
+    actual_pickup = lower.get(fleet.pickup.lower())
+    pickup = f"try_cast({_quoted(actual_pickup)} AS timestamp_ntz)" if actual_pickup else "CAST(NULL AS timestamp_ntz)"
+    expressions += [f"year({pickup}) AS year", f"month({pickup}) AS month"]
+    return df.selectExpr(*expressions)
 
 
 def standardized_trips(spark: SparkSession, source_dir: str, fleet: Fleet) -> DataFrame:
