@@ -637,7 +637,8 @@ def exact_rank_values(
     Rows are first counted per distinct (group, value), which map-side
     aggregation shrinks to the number of distinct values; a running count over
     those distinct values then finds, for each named fraction q, the value at
-    position ceil(q * n) of the ascending order.
+    position ceil(q * n) of the ascending order. The same pass yields the
+    group's row count ``n`` and the mean of the values.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(*keys)
@@ -647,18 +648,20 @@ def exact_rank_values(
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
         for name, q in positions.items()
     ]
-    return ranked.groupBy(*keys).agg(*picks)
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").alias("n"), (F.sum(F.col(value) * F.col("_n")) / F.sum("_n")).alias("mean"), *picks
+    )
 
 
 def duration_stats(facts: DataFrame) -> DataFrame:
-    durations = _durations(facts)
     keys = ["taxi_type", "year", "month"]
-    moments = durations.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("minutes").alias("mean_minutes")
-    )
-    ranks = exact_rank_values(durations, keys, "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
-    return moments.join(ranks, keys).select(
-        *keys, "trips", "mean_minutes", "median_minutes", "p90_minutes"
+    ranks = exact_rank_values(_durations(facts), keys, "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    return ranks.select(
+        *keys,
+        F.col("n").alias("trips"),
+        F.col("mean").alias("mean_minutes"),
+        "median_minutes",
+        "p90_minutes",
     )
 
 

@@ -56,25 +56,34 @@ def duplicate_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def file_profile(raw: DataFrame, fleet: Fleet) -> DataFrame:
-    std = standardized_fleet(raw, fleet)
+    """Quality counts per file from a single scan.
+
+    Rows are first collapsed to distinct raw rows with their number of
+    copies (combined map-side); every count is then a sum of copies over the
+    distinct rows that meet its condition, and repeats are rows minus
+    distinct rows."""
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    std = standardized_fleet(copies, fleet, keep=("_copies",))
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     outside = pickup.isNotNull() & (
         (F.col("year") != file_year("source_file")) | (F.col("month") != file_month("source_file"))
     )
-    counts = std.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(pickup.isNull()).alias("null_pickup"),
-        F.count_if(pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup)).alias("dropoff_before_pickup"),
-        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
-        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
-        F.count_if(F.col("payment_type").isNull()).alias("null_payment"),
-        F.count_if(outside).alias("outside_file_month"),
-    )
-    distinct = distinct_rows_per_file(raw).select("source_file", "distinct_rows")
+
+    def copies_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0)).cast("bigint")
+
     return (
-        counts.join(distinct, "source_file")
-        .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
-        .drop("distinct_rows")
+        std.groupBy("source_file")
+        .agg(
+            F.sum("_copies").cast("bigint").alias("rows"),
+            copies_where(pickup.isNull()).alias("null_pickup"),
+            copies_where(pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup)).alias("dropoff_before_pickup"),
+            copies_where(F.col("trip_distance") == 0).alias("zero_distance"),
+            copies_where(F.col("total_amount") < 0).alias("negative_total"),
+            copies_where(F.col("payment_type").isNull()).alias("null_payment"),
+            copies_where(outside).alias("outside_file_month"),
+            (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        )
         .withColumn("taxi_type", F.lit(fleet.label))
     )
 

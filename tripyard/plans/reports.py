@@ -207,29 +207,33 @@ def refresh_refined(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_from_facts(spark, trip_facts(spark, source_dir), f"{root}/refined")
 
 
-def report_consistency(facts: DataFrame) -> DataFrame:
-    """Per fleet: the trips each report counts, and whether they agree."""
-    rows = trip_rows(in_years(facts))
-    per_fleet = passenger_report(rows).select("taxi_type", F.col("total_passenger").alias("trips"))
-    spans = pickup_span_report(rows).groupBy("taxi_type").agg(F.sum("total").alias("span_trips"))
-    months = month_span_report(rows).groupBy("taxi_type").agg(F.sum("count").alias("month_trips"))
-    nulls = (
-        rows.groupBy("taxi_type")
-        .agg(F.count_if(F.col("payment_type").isNull()).alias("null_payment_trips"))
+def report_consistency(facts: DataFrame, labels: tuple[str, ...] = tuple(f.label for f in FLEETS)) -> DataFrame:
+    """Per fleet: the trips each report counts, and whether they agree.
+
+    One global aggregate over the report years computes, for every fleet,
+    what each report sums: all rows (passenger_taxi_type), rows with an hour
+    (the span report), rows with a month (the month report) and rows without
+    a payment code. A global aggregate always yields its row, so a fleet
+    without trips still gets a row of zeros."""
+    rows = in_years(facts)
+    measures = {
+        "trips": F.lit(True),
+        "span_trips": F.hour("pickup_datetime").isNotNull(),
+        "month_trips": F.col("month").isNotNull(),
+        "null_payment_trips": F.col("payment_type").isNull(),
+    }
+    sums = [
+        F.count_if((F.col("taxi_type") == label) & condition).alias(f"{name}_{i}")
+        for i, label in enumerate(labels)
+        for name, condition in measures.items()
+    ]
+    per_fleet = ", ".join(
+        f"'{label}', " + ", ".join(f"{name}_{i}" for name in measures) for i, label in enumerate(labels)
     )
-    out = (
-        per_fleet.join(spans, "taxi_type", "left")
-        .join(months, "taxi_type", "left")
-        .join(nulls, "taxi_type", "left")
-        .select(
-            "taxi_type",
-            "trips",
-            F.coalesce("span_trips", F.lit(0)).cast("bigint").alias("span_trips"),
-            F.coalesce("month_trips", F.lit(0)).cast("bigint").alias("month_trips"),
-            F.coalesce("null_payment_trips", F.lit(0)).cast("bigint").alias("null_payment_trips"),
-        )
+    stacked = rows.agg(*sums).select(
+        F.expr(f"stack({len(labels)}, {per_fleet}) as (taxi_type, {', '.join(measures)})")
     )
-    return out.withColumn(
+    return stacked.withColumn(
         "consistent",
         (F.col("trips") == F.col("span_trips")) & (F.col("trips") == F.col("month_trips")),
     )

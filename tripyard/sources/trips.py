@@ -46,8 +46,9 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def standardized_fleet(df: DataFrame, fleet: Fleet) -> DataFrame:
-    """Raw rows of one fleet in the trusted shape (see module docstring).
+def standardized_fleet(df: DataFrame, fleet: Fleet, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows of one fleet in the trusted shape (see module docstring),
+    followed by the ``keep`` columns unchanged.
 
     The projection is sent to Spark as one list of SQL expressions, so
     building it costs one call however many columns a fleet has."""
@@ -66,6 +67,7 @@ def standardized_fleet(df: DataFrame, fleet: Fleet) -> DataFrame:
     actual_pickup = lower.get(fleet.pickup.lower())
     pickup = f"try_cast({_quoted(actual_pickup)} AS timestamp_ntz)" if actual_pickup else "CAST(NULL AS timestamp_ntz)"
     expressions += [f"year({pickup}) AS year", f"month({pickup}) AS month"]
+    expressions += [_quoted(c) for c in keep]
     return df.selectExpr(*expressions)
 
 
