@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, pagerank
+from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, flow_pairs, pagerank
 from tripyard.operators.models import demand_forecast, least_squares_fare, zone_profile_clusters
 
 
@@ -31,8 +31,8 @@ def dense_pagerank(pairs, d=0.85):
 
 
 def test_pagerank_equals_the_linear_solution(spark):
-    facts = trips_between(spark, PAIRS)
-    got = {r.location_id: r["rank"] for r in pagerank(flow_nodes(facts), flow_edges(facts)).collect()}
+    pairs = flow_pairs(trips_between(spark, PAIRS))
+    got = {r.location_id: r["rank"] for r in pagerank(flow_nodes(pairs), flow_edges(pairs)).collect()}
     want = dense_pagerank(PAIRS)
     assert got.keys() == want.keys()
     assert abs(sum(got.values()) - 1.0) < 1e-9
@@ -40,8 +40,11 @@ def test_pagerank_equals_the_linear_solution(spark):
 
 
 def test_components_match_union_find(spark):
-    facts = trips_between(spark, PAIRS)
-    got = {r.location_id: (r.component, r.component_size) for r in connected_components(flow_nodes(facts), flow_edges(facts)).collect()}
+    pairs = flow_pairs(trips_between(spark, PAIRS))
+    got = {
+        r.location_id: (r.component, r.component_size)
+        for r in connected_components(flow_nodes(pairs), flow_edges(pairs)).collect()
+    }
     assert got == {
         1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4),
         5: (5, 1), 6: (6, 2), 7: (6, 2), 8: (8, 2), 9: (8, 2),

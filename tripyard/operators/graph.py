@@ -28,20 +28,23 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def flow_edges(facts: DataFrame) -> DataFrame:
-    """src, dst, weight: trips from pickup zone to drop-off zone, self-loops kept."""
-    return (
-        facts.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-        .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
+def flow_pairs(facts: DataFrame) -> DataFrame:
+    """src, dst, weight for every (pickup, drop-off) pair, nulls included:
+    one scan of the trips, bounded by the zone domain squared."""
+    return facts.groupBy(
+        F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """Weighted edges between zones: pairs with both ends known, self-loops kept."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def flow_nodes(facts: DataFrame) -> DataFrame:
+def flow_nodes(pairs: DataFrame) -> DataFrame:
     """Every zone id seen as a pickup or drop-off, with or without a partner."""
-    pickups = facts.select(F.col("pickup_location_id").alias("id"))
-    dropoffs = facts.select(F.col("dropoff_location_id").alias("id"))
-    return pickups.unionByName(dropoffs).where(F.col("id").isNotNull()).distinct()
+    ids = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
+    return ids.where(F.col("id").isNotNull()).distinct()
 
 
 def pagerank(

@@ -115,15 +115,20 @@ GROUP BY taxi_type, year, month
 
 
 def unknown_zone_counts(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Both roles of every trip are counted in one scan: each row yields a
+    (role, id) pair per role, which are aggregated together."""
     known = zones.select(F.col("location_id"))
-    roles = []
-    for role, column in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-        roles.append(
-            facts.groupBy("taxi_type", F.col(column).alias("location_id"))
-            .agg(F.count(F.lit(1)).alias("trips"))
-            .withColumn("role", F.lit(role))
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
+            F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
         )
-    counts = roles[0].unionByName(roles[1])
+    )
+    counts = (
+        facts.select("taxi_type", roles.alias("r"))
+        .groupBy("taxi_type", "r.role", "r.location_id")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
     return counts.join(known, "location_id", "left_anti").select("taxi_type", "role", "location_id", "trips")
 
 
@@ -280,11 +285,14 @@ def monthly_counts(facts: DataFrame) -> DataFrame:
 
 
 def growth_over_previous_month(facts: DataFrame) -> DataFrame:
-    counts = monthly_counts(facts).withColumn("idx", F.col("year") * 12 + F.col("month") - 1)
-    previous = counts.select(
-        "taxi_type", (F.col("idx") + 1).alias("idx"), F.col("trips").alias("prev_trips")
-    )
-    return counts.join(previous, ["taxi_type", "idx"], "left").select(
+    """Trips per fleet and month against the calendar month before.
+
+    The window runs over one row per fleet and month; the previous row counts
+    only when it is exactly the preceding calendar month."""
+    counts = monthly_counts(facts).withColumn("_idx", F.col("year") * 12 + F.col("month"))
+    order = Window.partitionBy("taxi_type").orderBy("_idx")
+    previous = F.when(F.lag("_idx").over(order) == F.col("_idx") - 1, F.lag("trips").over(order))
+    return counts.withColumn("prev_trips", previous).select(
         "taxi_type",
         "year",
         "month",

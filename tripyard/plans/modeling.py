@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, pagerank
+from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, flow_pairs, pagerank
 from tripyard.operators.models import (
     demand_forecast,
     least_squares_fare,
@@ -15,16 +15,22 @@ from tripyard.sources.sql import TRIP_FACTS_SQL
 from tripyard.sources.trips import trip_facts
 
 
+def _zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per (pickup, drop-off) pair, checkpointed so that the graph's
+    nodes and edges come from one scan of the trips."""
+    return flow_pairs(trip_facts(spark, source_dir)).checkpoint(eager=True)
+
+
 def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of zones over the directed, trip-weighted pickup to drop-off graph."""
-    facts = trip_facts(spark, source_dir)
-    return pagerank(flow_nodes(facts), flow_edges(facts))
+    pairs = _zone_pairs(spark, source_dir)
+    return pagerank(flow_nodes(pairs), flow_edges(pairs))
 
 
 def zone_flow_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected components of the undirected graph trips draw between zones."""
-    facts = trip_facts(spark, source_dir)
-    return connected_components(flow_nodes(facts), flow_edges(facts))
+    pairs = _zone_pairs(spark, source_dir)
+    return connected_components(flow_nodes(pairs), flow_edges(pairs))
 
 
 def fare_amount_regression(spark: SparkSession, source_dir: str) -> DataFrame:
