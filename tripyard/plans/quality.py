@@ -362,3 +362,60 @@ reasons AS (
 )
 SELECT line_no, line, unnest(r) AS reason FROM reasons
 """
+
+
+# --- fare components -------------------------------------------------------
+
+# Charges that make up total_amount, per fleet (raw column names).
+FARE_COMPONENTS = {
+    "green": ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+              "improvement_surcharge", "congestion_surcharge"),
+    "yellow": ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+               "improvement_surcharge", "congestion_surcharge", "airport_fee"),
+}
+
+# Largest difference, in currency units, still treated as rounding.
+FARE_TOLERANCE = 0.01
+
+
+def fare_mismatches(raw: DataFrame, fleet: Fleet) -> DataFrame:
+    """Per file: rows with a total, rows whose total differs from the sum of
+    its charges (a missing charge counts as zero) by more than the tolerance,
+    and the largest such difference."""
+    present = [c for c in FARE_COMPONENTS[fleet.name] if c in raw.columns]
+    charges = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in present), F.lit(0.0))
+    difference = F.abs(F.col("total_amount") - charges)
+    return (
+        raw.where(F.col("total_amount").isNotNull())
+        .groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(difference > FARE_TOLERANCE).alias("mismatched_rows"),
+            F.max(F.when(difference > FARE_TOLERANCE, difference)).alias("max_difference"),
+        )
+        .withColumn("taxi_type", F.lit(fleet.label))
+        .select("taxi_type", "source_file", "rows", "mismatched_rows", "max_difference")
+    )
+
+
+def fare_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fleet and monthly file: trips whose total is not the sum of its charges."""
+    return _union([fare_mismatches(raw_trips(spark, source_dir, f), f) for f in FLEETS])
+
+
+def _fare_sql(table: str, label: str, components: tuple[str, ...]) -> str:
+    charges = " + ".join(f"coalesce({c}, 0)" for c in components)
+    return f"""
+SELECT '{label}' AS taxi_type, source_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE abs(total_amount - ({charges})) > {FARE_TOLERANCE}) AS BIGINT)
+         AS mismatched_rows,
+       max(abs(total_amount - ({charges}))) FILTER (WHERE abs(total_amount - ({charges})) > {FARE_TOLERANCE})
+         AS max_difference
+FROM {table} WHERE total_amount IS NOT NULL GROUP BY source_file"""
+
+
+FARE_TOTAL_MISMATCHES_SQL = (
+    _fare_sql("green_trip_records", "Green", FARE_COMPONENTS["green"])
+    + "\nUNION ALL"
+    + _fare_sql("yellow_trip_records", "Yellow", FARE_COMPONENTS["yellow"])
+)
