@@ -88,7 +88,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     version = compact_table(spark, root, target_bytes=1024)
     after = sorted(map(tuple, snapshots.read_version(spark, root, version).collect()), key=str)
     assert before == after
-    old = {(y, m): b for y, m, b in partition_sizes(spark, root, version - 1)}
+    old = {(r.year, r.month): r.bytes for r in partition_sizes(spark, root, version - 1).collect()}
     from tripyard.session import hadoop_fs
 
     fs, jpath = hadoop_fs(spark, snapshots.version_path(root, version))

@@ -13,7 +13,6 @@ one month and writes few files; a task never holds more than its share.
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.fleets import FLEETS, GREEN, YELLOW, Fleet
 from tripyard.functions import file_year
 from tripyard.plans import publish as snapshots
-from tripyard.session import hadoop_fs, new_lake, total_bytes
+from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import raw_trips, read_table, standardized_fleet
 from tripyard.sources.sql import ZONES_SQL
 from tripyard.sources.zones import parse_zone_lines
@@ -80,9 +79,8 @@ def build_fleet(
     """Standardise all raw rows of a fleet into its trusted table and read it back."""
     raw = raw_trips(spark, source_dir, fleet)
     table_root = trusted_root(lake_root, fleet)
-    version = write_trusted(
-        standardized_fleet(raw, fleet), table_root, total_bytes(spark, raw.inputFiles()), mode
-    )
+    input_bytes = total_bytes(spark, [fleet.raw_path(source_dir)])
+    version = write_trusted(standardized_fleet(raw, fleet), table_root, input_bytes, mode)
     return snapshots.read_version(spark, table_root, version)
 
 
@@ -149,25 +147,17 @@ def build_trusted_zones(spark: SparkSession, source_dir: str, as_of: date | None
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def partition_sizes(spark: SparkSession, table_root: str, version: int) -> list[tuple[int | None, int | None, int]]:
-    """(year, month, bytes) per partition folder of a version, from the file listing."""
-    fs, jpath = hadoop_fs(spark, snapshots.version_path(table_root, version))
-    sizes: dict[tuple, int] = {}
-    iterator = fs.listFiles(jpath, True)
-    while iterator.hasNext():
-        status = iterator.next()
-        path = status.getPath()
-        if path.getName().startswith(("_", ".")):
-            continue
-        parts = {}
-        parent = path.getParent()
-        while parent is not None and "=" in parent.getName():
-            key, _, value = parent.getName().partition("=")
-            parts[key] = None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)
-            parent = parent.getParent()
-        key = (parts.get("year"), parts.get("month"))
-        sizes[key] = sizes.get(key, 0) + int(status.getLen())
-    return [(y, m, b) for (y, m), b in sizes.items()]
+def partition_sizes(spark: SparkSession, table_root: str, version: int) -> DataFrame:
+    """year, month, bytes per partition folder of a version.
+
+    The data files are listed as a binary-file source without their content,
+    so the listing is distributed and the sizes are summed by Spark."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(snapshots.version_path(table_root, version))
+    )
+    return files.groupBy("year", "month").agg(F.sum("length").alias("bytes"))
 
 
 def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -181,22 +171,29 @@ def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARG
     current = snapshots.current_version(spark, table_root)
     if current is None:
         raise FileNotFoundError(f"no complete version under {table_root}")
-    sizes = partition_sizes(spark, table_root, current)
-    slots = spark.createDataFrame(
-        [(y, m, max(1, math.ceil(b / target_bytes))) for y, m, b in sizes],
-        "year int, month int, slots int",
+    slots = (
+        partition_sizes(spark, table_root, current)
+        .select(
+            F.col("year").cast("int").alias("year"),
+            F.col("month").cast("int").alias("month"),
+            F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("slots"),
+        )
+        .persist()
     )
+    tasks = slots.agg(F.sum("slots")).first()[0] or 1
     table = snapshots.read_version(spark, table_root, current)
     row_hash = F.xxhash64(*[F.col(c) for c in table.columns])
+    # One row per partition folder: bounded by the calendar, so it is broadcast.
     spread = (
         table.join(F.broadcast(slots), table.year.eqNullSafe(slots.year) & table.month.eqNullSafe(slots.month), "left")
         .drop(slots.year)
         .drop(slots.month)
         .withColumn("_slot", F.pmod(row_hash, F.coalesce(F.col("slots"), F.lit(1))))
     )
-    tasks = max(1, sum(max(1, math.ceil(b / target_bytes)) for _, _, b in sizes))
     rewritten = spread.repartition(tasks, "year", "month", "_slot").drop("slots", "_slot")
-    return snapshots.publish(rewritten.select(*table.columns), table_root, PARTITION_COLUMNS)
+    version = snapshots.publish(rewritten.select(*table.columns), table_root, PARTITION_COLUMNS)
+    slots.unpersist()
+    return version
 
 
 def partition_counts(df: DataFrame, label: str) -> DataFrame:
@@ -215,7 +212,7 @@ def compact_trusted_partitions(spark: SparkSession, source_dir: str) -> DataFram
     for fleet in FLEETS:
         raw = raw_trips(spark, source_dir, fleet)
         root = trusted_root(lake, fleet)
-        size = total_bytes(spark, raw.inputFiles())
+        size = total_bytes(spark, [fleet.raw_path(source_dir)])
         raw = raw.withColumn("_file_year", file_year("source_file"))
         years = sorted(r[0] for r in raw.select("_file_year").distinct().collect() if r[0] is not None)
         batches = [raw.where(F.col("_file_year") == y) for y in years]
