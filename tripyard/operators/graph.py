@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Iterations planned between two checkpoints.
-BLOCK = 20
+BLOCK = 10
 
 # Largest edge table sent whole to every task; beyond it the joins shuffle.
 BROADCAST_ROWS = 2_000_000

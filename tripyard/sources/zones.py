@@ -52,3 +52,22 @@ def zone_attributes(parsed: DataFrame) -> DataFrame:
             "z.service_zone",
         )
     )
+
+
+# The lookup file's declared columns, bound by position.
+ZONE_CSV_SCHEMA = "location_id int, borough string, zone string, service_zone string"
+
+
+def read_zone_csv(spark, path: str):
+    """A landed zone lookup CSV file read under its declared schema.
+
+    The header line is skipped, not matched; fields bind by position, a doubled
+    quote inside quotes reads as one quote, a bad id or a missing field is
+    null and extra fields are dropped."""
+    return (
+        spark.read.schema(ZONE_CSV_SCHEMA)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
