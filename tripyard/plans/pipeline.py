@@ -28,7 +28,7 @@ def land(
     landing_root: str | None = None,
 ) -> None:
     """Plan the requested landings, record the plan, and copy the files when
-    both bucket roots are given."""
+    both bucket roots are given (file-system URIs or absolute paths)."""
     requests = read_table(spark, source_dir, "ingest_requests")
     listing = read_table(spark, source_dir, "bucket_objects")
     trips = landing_plan(requests, listing)
