@@ -52,3 +52,24 @@ def test_zone_csv_file_reads_by_position(spark, scratch):
         (3, "Short", None, None),
         (4, "A", "B", "C"),
     ]
+
+
+def test_running_the_lake_twice_changes_no_content(spark, small_dir, scratch):
+    from tripyard.fleets import FLEETS
+    from tripyard.plans import publish as snapshots
+    from tripyard.plans.pipeline import run_lakehouse
+    from tripyard.plans.reports import REFINED_TABLES
+    from tripyard.plans.trusted import trusted_root, zones_root
+
+    first = sorted(map(tuple, run_lakehouse(spark, small_dir, scratch, date(2021, 6, 1)).collect()))
+    roots = [trusted_root(scratch, f) for f in FLEETS] + [zones_root(scratch)]
+    roots += [f"{scratch}/refined/{t}" for t in REFINED_TABLES]
+
+    def contents():
+        return [sorted(map(tuple, snapshots.read_version(spark, r).collect()), key=str) for r in roots]
+
+    before = contents()
+    second = sorted(map(tuple, run_lakehouse(spark, small_dir, scratch, date(2021, 6, 1)).collect()))
+    assert first == second
+    assert contents() == before
+    assert all(snapshots.current_version(spark, r) == 2 for r in roots if "zone_lookup" not in r)
