@@ -91,7 +91,12 @@ def test_median_durations_meet_rank_bounds(spark, mid_dir):
 
 def test_sample_is_a_reproducible_bounded_sub_multiset(spark, mid_dir):
     first = analytics.trip_sample_by_month(spark, mid_dir).collect()
-    second = analytics.trip_sample_by_month(spark, mid_dir).collect()
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        second = analytics.trip_sample_by_month(spark, mid_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     population = {}
     for row in analytics.trip_facts(spark, mid_dir).select(*analytics.SAMPLE_COLUMNS).collect():

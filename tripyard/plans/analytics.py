@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import distance_band, minutes_between, payment_label
 from tripyard.sources.sql import TRIP_FACTS_SQL, ZONES_SQL
-from tripyard.sources.trips import read_table, trip_facts
+from tripyard.fleets import FLEETS
+from tripyard.sources.trips import raw_trips, read_table, standardized_fleet, tagged, trip_facts
 from tripyard.sources.zones import parse_zone_lines, zone_attributes
 
 
@@ -776,15 +777,32 @@ SAMPLE_COLUMNS = (
 )
 
 
-def bernoulli_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+_DRAW_RANGE = 1 << 53
 
-    Each row draws its own number, so repeated rows are sampled separately and
-    every fleet and file is sampled at the same rate; the same seed over the
-    same files gives the same rows."""
-    return facts.select(*SAMPLE_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+def with_draws(raw: DataFrame, seed: int) -> DataFrame:
+    """Raw file rows with ``_draw``, a uniform number in [0, 1) per row.
+
+    The number is a hash of the seed, the row's file and its position in that
+    file, so it does not depend on how files are split into tasks, and
+    repeated rows (different positions) draw independently."""
+    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return raw.withColumn("_draw", F.pmod(position, F.lit(_DRAW_RANGE)) / F.lit(float(_DRAW_RANGE)))
+
+
+def bernoulli_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keep each raw row independently with probability ``fraction``.
+
+    Every fleet and file is sampled at the same rate, so each stratum's share
+    is kept in expectation; the same seed over the same files gives the same
+    rows on any cluster layout."""
+    parts = []
+    for fleet in FLEETS:
+        drawn = with_draws(raw_trips(spark, source_dir, fleet), seed).where(F.col("_draw") < fraction)
+        parts.append(tagged(standardized_fleet(drawn, fleet), fleet).select(*SAMPLE_COLUMNS))
+    return parts[0].unionByName(parts[1])
 
 
 def trip_sample_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of trips for analysts."""
-    return bernoulli_sample(trip_facts(spark, source_dir))
+    return bernoulli_sample(spark, source_dir)
