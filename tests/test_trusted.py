@@ -149,3 +149,14 @@ def test_incremental_runs_equal_one_full_build(spark, scratch, monkeypatch):
     assert _summary(spark, root) == _summary(spark, full_root)
     jan_rows = snapshots.read_version(spark, root).where((F.col("year") == 2019) & (F.col("month") == 1)).count()
     assert jan_rows == 3
+
+
+def test_records_per_file_cap_splits_files(spark, scratch):
+    import os
+
+    root = f"{scratch}/capped"
+    rows = [{"pickup_datetime": ts("2019-05-05 05:00:00")} for _ in range(10)]
+    write_trusted(standardized_fleet(raw_rows(spark, GREEN, rows), GREEN), root, 10, max_records_per_file=3)
+    folder = f"{snapshots.version_path(root, 1)}/year=2019/month=5".replace("file:", "")
+    assert len([n for n in os.listdir(folder) if n.endswith(".parquet")]) == 4
+    assert snapshots.read_version(spark, root).count() == 10

@@ -67,9 +67,6 @@ def least_squares_fare(facts: DataFrame) -> DataFrame:
 
 # --- tip classifier --------------------------------------------------------
 
-TIP_FEATURES = ("hour", "weekday", "pickup_location_id", "dropoff_location_id", "trip_distance", "fare_amount")
-
-
 def tip_examples(facts: DataFrame) -> DataFrame:
     """Card-paid trips with every feature present, labelled 1 when tipped."""
     return (

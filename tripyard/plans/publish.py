@@ -58,12 +58,15 @@ def publish(
     partition_by: tuple[str, ...] = (),
     compression: str = "snappy",
     manifest: bool = False,
+    max_records_per_file: int | None = None,
 ) -> int:
     """Write ``df`` as the table's next version and return its number."""
     spark = df.sparkSession
     version = next_version(spark, table_root)
     target = version_path(table_root, version)
     writer = df.write.mode("errorifexists").option("compression", compression)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -130,5 +133,5 @@ def read_from_manifest(spark: SparkSession, table_root: str, version: int | None
     paths = [r.path for r in read_manifest(spark, table_root, version).collect()]
     base = version_path(table_root, version)
     if not paths:
-        return read_version(spark, table_root, version).limit(0)
+        return read_version(spark, table_root, version).where(F.lit(False))
     return spark.read.option("basePath", base).parquet(*paths)

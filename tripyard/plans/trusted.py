@@ -45,27 +45,28 @@ def write_trusted(
     input_bytes: int,
     mode: str = "overwrite",
     compression: str = "snappy",
+    max_records_per_file: int | None = None,
 ) -> int:
     """Write standardised trips; return the version written or appended to.
 
     ``overwrite`` publishes a new version holding exactly ``df``; ``append``
     adds ``df`` to the current version (creating version 1 if none exists).
+    ``max_records_per_file`` optionally splits a task's output for a
+    partition into several files.
     """
     spark = df.sparkSession
     sized = df.coalesce(write_tasks(input_bytes))
-    if mode == "overwrite":
-        return snapshots.publish(sized, table_root, PARTITION_COLUMNS, compression)
-    if mode != "append":
+    if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    version = snapshots.current_version(spark, table_root)
+    version = snapshots.current_version(spark, table_root) if mode == "append" else None
     if version is None:
-        return snapshots.publish(sized, table_root, PARTITION_COLUMNS, compression)
-    (
-        sized.write.mode("append")
-        .option("compression", compression)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(snapshots.version_path(table_root, version))
-    )
+        return snapshots.publish(
+            sized, table_root, PARTITION_COLUMNS, compression, max_records_per_file=max_records_per_file
+        )
+    writer = sized.write.mode("append").option("compression", compression).partitionBy(*PARTITION_COLUMNS)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(snapshots.version_path(table_root, version))
     return version
 
 
