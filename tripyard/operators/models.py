@@ -164,7 +164,8 @@ def zone_profile_clusters(facts: DataFrame, k: int = 4, seed: int = 1) -> DataFr
 
     profiles = hourly_profiles(facts)
     share_columns = [f"h{h}" for h in range(24)]
-    features = VectorAssembler(inputCols=share_columns, outputCol="features").transform(profiles).persist()
+    features = VectorAssembler(inputCols=share_columns, outputCol="features").transform(profiles)
+    # KMeans caches its own training rows for the iterations and releases them after.
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     peak = F.array_position(
         F.array(*[F.col(c) for c in share_columns]), F.array_max(F.array(*[F.col(c) for c in share_columns]))
