@@ -694,6 +694,47 @@ FROM r GROUP BY 1, 2, 3
 """
 
 
+# --- speed -----------------------------------------------------------------
+
+def hourly_speeds(facts: DataFrame) -> DataFrame:
+    """Miles, hours and overall speed per fleet and pickup hour for plausible
+    trips: 0 < distance <= 100 miles and 1 to 180 minutes long."""
+    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
+    plausible = (
+        facts.where(
+            F.col("pickup_datetime").isNotNull()
+            & F.col("dropoff_datetime").isNotNull()
+            & (F.col("trip_distance") > 0)
+            & (F.col("trip_distance") <= 100)
+        )
+        .withColumn("minutes", minutes)
+        .where(F.col("minutes").between(1, 180))
+    )
+    sums = plausible.groupBy("taxi_type", F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("miles"),
+        (F.sum("minutes") / F.lit(60.0)).alias("hours"),
+    )
+    return sums.withColumn("mph", F.col("miles") / F.col("hours"))
+
+
+def trip_speed_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average trip speed per fleet and hour of day, a congestion profile."""
+    return hourly_speeds(trip_facts(spark, source_dir))
+
+
+TRIP_SPEED_BY_HOUR_SQL = TRIP_FACTS_SQL + """
+, d AS (SELECT taxi_type, hour, trip_distance,
+               (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0 AS minutes
+        FROM trips
+        WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+          AND trip_distance > 0 AND trip_distance <= 100)
+SELECT taxi_type, hour, CAST(count(*) AS BIGINT) AS trips, sum(trip_distance) AS miles,
+       sum(minutes) / 60.0 AS hours, sum(trip_distance) / (sum(minutes) / 60.0) AS mph
+FROM d WHERE minutes BETWEEN 1 AND 180 GROUP BY 1, 2
+"""
+
+
 # --- sketches --------------------------------------------------------------
 
 # Rank accuracy of the quantile sketch: a rank error of at most n / accuracy.
