@@ -181,13 +181,10 @@ HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
 
-def demand_forecast(facts: DataFrame) -> DataFrame:
-    """Expected trips per fleet, pickup zone and hour for the week after the data ends.
-
-    The data ends with the fleet's latest monthly file; the forecast for an
-    hour is the mean of the trips in the same weekday and hour over the four
-    weeks before that end. Pickups outside their file's month are ignored,
-    so stray timestamps neither move the end nor enter the history."""
+def _plausible_with_end(facts: DataFrame) -> DataFrame:
+    """Pickups inside their file's month, with ``end``: midnight after the
+    fleet's latest monthly file. Stray timestamps neither move the end nor
+    enter the history."""
     fy, fm = file_year("source_file"), file_month("source_file")
     plausible = facts.where(
         F.col("pickup_datetime").isNotNull()
@@ -199,25 +196,70 @@ def demand_forecast(facts: DataFrame) -> DataFrame:
     end_ts = F.make_timestamp_ntz(
         (F.col("_last") / 12).cast("int"), F.col("_last") % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    with_end = ends.select("taxi_type", end_ts.alias("end"))
-    # Wall-clock hours and dates: bucket each pickup by date and hour of day.
-    history = (
-        plausible.join(F.broadcast(with_end), "taxi_type")
-        .where(
-            (F.col("pickup_datetime") < F.col("end"))
-            & (F.col("pickup_datetime") >= F.timestamp_add("DAY", F.lit(-HISTORY_DAYS), F.col("end")))
-        )
+    # One row per fleet: a bounded side, sent to every task.
+    return plausible.join(F.broadcast(ends.select("taxi_type", end_ts.alias("end"))), "taxi_type")
+
+
+def _seasonal_means(rows: DataFrame, origin: str, days: int) -> DataFrame:
+    """Mean trips per fleet, zone, weekday and hour over the ``days`` before ``origin``."""
+    window = (F.col("pickup_datetime") < F.col(origin)) & (
+        F.col("pickup_datetime") >= F.timestamp_add("DAY", F.lit(-days), F.col(origin))
+    )
+    return (
+        rows.where(window)
         .groupBy(
             "taxi_type",
             "pickup_location_id",
-            "end",
+            origin,
             F.weekday("pickup_datetime").alias("weekday"),
             F.hour("pickup_datetime").alias("hour"),
         )
-        .agg((F.count(F.lit(1)) / F.lit(HISTORY_DAYS // 7)).alias("expected_trips"))
+        .agg((F.count(F.lit(1)) / F.lit(days // 7)).alias("expected_trips"))
     )
+
+
+def demand_forecast(facts: DataFrame) -> DataFrame:
+    """Expected trips per fleet, pickup zone and hour for the week after the data ends.
+
+    The forecast for an hour is the mean of the trips in the same weekday and
+    hour over the four weeks before the end of the data."""
+    means = _seasonal_means(_plausible_with_end(facts), "end", HISTORY_DAYS)
     days_ahead = F.pmod(F.col("weekday") - F.weekday("end"), F.lit(7))
-    forecast_hour = F.timestamp_add(
-        "HOUR", days_ahead * 24 + F.col("hour"), F.col("end")
+    forecast_hour = F.timestamp_add("HOUR", days_ahead * 24 + F.col("hour"), F.col("end"))
+    return means.select("taxi_type", "pickup_location_id", forecast_hour.alias("forecast_hour"), "expected_trips")
+
+
+def forecast_backtest(facts: DataFrame) -> DataFrame:
+    """Score the same forecast on the last week of data it did not see.
+
+    The final week before the end is held out; the forecast made from the
+    four weeks before it is compared, per fleet, zone and hour slot, with the
+    trips that happened (a slot missing on either side counts as zero).
+    Returns per fleet the slots, actual and forecast trips, the mean absolute
+    error and the weighted absolute percentage error."""
+    rows = _plausible_with_end(facts).withColumn("cutoff", F.timestamp_add("DAY", F.lit(-HORIZON_DAYS), F.col("end")))
+    forecast = _seasonal_means(rows, "cutoff", HISTORY_DAYS).drop("cutoff")
+    actual = (
+        rows.where((F.col("pickup_datetime") >= F.col("cutoff")) & (F.col("pickup_datetime") < F.col("end")))
+        .groupBy(
+            "taxi_type",
+            "pickup_location_id",
+            F.weekday("pickup_datetime").alias("weekday"),
+            F.hour("pickup_datetime").alias("hour"),
+        )
+        .agg(F.count(F.lit(1)).cast("double").alias("actual_trips"))
+    )
+    keys = ["taxi_type", "pickup_location_id", "weekday", "hour"]
+    slots = forecast.join(actual, keys, "full").select(
+        "taxi_type",
+        F.coalesce("actual_trips", F.lit(0.0)).alias("a"),
+        F.coalesce("expected_trips", F.lit(0.0)).alias("f"),
+    )
+    error = F.sum(F.abs(F.col("a") - F.col("f")))
+    return slots.groupBy("taxi_type").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("a").alias("actual_trips"),
+        F.sum("f").alias("forecast_trips"),
+        (error / F.count(F.lit(1))).alias("mae"),
+        (error / F.sum("a")).alias("wape"),
     )
-    return history.select("taxi_type", "pickup_location_id", forecast_hour.alias("forecast_hour"), "expected_trips")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, flow_pairs, pagerank
 from tripyard.operators.models import (
     demand_forecast,
+    forecast_backtest,
     least_squares_fare,
     tip_classifier_report,
     zone_profile_clusters,
@@ -53,6 +54,48 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand_forecast(trip_facts(spark, source_dir))
 
 
+def zone_demand_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the seasonal zone forecast on the last week it did not see."""
+    return forecast_backtest(trip_facts(spark, source_dir))
+
+
+_PLAUSIBLE_SQL = """
+, p AS (
+  SELECT taxi_type, pickup_location_id, pickup_datetime,
+         TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 1) AS INTEGER) AS fy,
+         TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 2) AS INTEGER) AS fm, year, month
+  FROM trips WHERE pickup_datetime IS NOT NULL AND pickup_location_id IS NOT NULL
+),
+q AS (SELECT * FROM p WHERE year = fy AND month = fm),
+e AS (SELECT taxi_type, max(fy * 12 + fm) AS last FROM q GROUP BY 1),
+r AS (
+  SELECT q.*, make_timestamp(CAST(floor(last / 12) AS BIGINT), last % 12 + 1, 1, 0, 0, 0) - INTERVAL 7 DAY AS cutoff,
+         make_timestamp(CAST(floor(last / 12) AS BIGINT), last % 12 + 1, 1, 0, 0, 0) AS stop
+  FROM q JOIN e USING (taxi_type)
+)
+"""
+
+ZONE_DEMAND_FORECAST_BACKTEST_SQL = TRIP_FACTS_SQL + _PLAUSIBLE_SQL + """
+, f AS (
+  SELECT taxi_type, pickup_location_id, isodow(pickup_datetime) AS wd, hour(pickup_datetime) AS h, count(*) / 4.0 AS f
+  FROM r WHERE pickup_datetime < cutoff AND pickup_datetime >= cutoff - INTERVAL 28 DAY GROUP BY 1, 2, 3, 4
+),
+a AS (
+  SELECT taxi_type, pickup_location_id, isodow(pickup_datetime) AS wd, hour(pickup_datetime) AS h,
+         CAST(count(*) AS DOUBLE) AS a
+  FROM r WHERE pickup_datetime >= cutoff AND pickup_datetime < stop GROUP BY 1, 2, 3, 4
+),
+s AS (
+  SELECT coalesce(f.taxi_type, a.taxi_type) AS taxi_type, coalesce(a.a, 0) AS a, coalesce(f.f, 0) AS f
+  FROM f FULL JOIN a ON f.taxi_type = a.taxi_type AND f.pickup_location_id = a.pickup_location_id
+                     AND f.wd = a.wd AND f.h = a.h
+)
+SELECT taxi_type, CAST(count(*) AS BIGINT) AS slots, sum(a) AS actual_trips, sum(f) AS forecast_trips,
+       sum(abs(a - f)) / count(*) AS mae, sum(abs(a - f)) / sum(a) AS wape
+FROM s GROUP BY 1
+"""
+
+
 FARE_AMOUNT_REGRESSION_SQL = TRIP_FACTS_SQL + """
 , r AS (
   SELECT taxi_type, trip_distance AS x1,
