@@ -64,7 +64,14 @@ def publish(
     spark = df.sparkSession
     version = next_version(spark, table_root)
     target = version_path(table_root, version)
-    writer = df.write.mode("errorifexists").option("compression", compression)
+    # Task outputs may move straight into the new folder (committer v2): the
+    # version stays invisible until the job writes _SUCCESS, so readers never
+    # see partial output, and the job commit skips a second round of renames.
+    writer = (
+        df.write.mode("errorifexists")
+        .option("compression", compression)
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    )
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
