@@ -151,6 +151,44 @@ GROUP BY taxi_type, role, location_id
 """
 
 
+def borough_flow_counts(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and miles per fleet, pickup borough and drop-off borough.
+
+    Trips are first counted per zone pair (bounded by the zone domain), then
+    both ends are named from the lookup and regrouped by borough."""
+    pairs = facts.groupBy("taxi_type", "pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("trip_distance").alias("miles")
+    )
+    boroughs = zones.select("location_id", "borough")
+    named = pairs.join(
+        boroughs.withColumnRenamed("location_id", "pickup_location_id").withColumnRenamed("borough", "pickup_borough"),
+        "pickup_location_id",
+        "left",
+    ).join(
+        boroughs.withColumnRenamed("location_id", "dropoff_location_id").withColumnRenamed("borough", "dropoff_borough"),
+        "dropoff_location_id",
+        "left",
+    )
+    return named.groupBy("taxi_type", "pickup_borough", "dropoff_borough").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("miles").alias("miles")
+    )
+
+
+def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and miles between pickup and drop-off boroughs, per fleet."""
+    return borough_flow_counts(trip_facts(spark, source_dir), zones_of(spark, source_dir))
+
+
+BOROUGH_FLOWS_SQL = TRIP_FACTS_SQL + "," + ZONES_SQL + """
+SELECT t.taxi_type, p.borough AS pickup_borough, d.borough AS dropoff_borough,
+       CAST(count(*) AS BIGINT) AS trips, CAST(sum(t.trip_distance) AS DOUBLE) AS miles
+FROM trips t
+LEFT JOIN zones p ON p.location_id = t.pickup_location_id
+LEFT JOIN zones d ON d.location_id = t.dropoff_location_id
+GROUP BY 1, 2, 3
+"""
+
+
 # --- time ------------------------------------------------------------------
 
 def daily_totals(facts: DataFrame) -> DataFrame:
@@ -341,8 +379,11 @@ FROM (SELECT taxi_type, year, month, vendor_id, CAST(count(*) AS BIGINT) AS trip
 
 
 def rollup_counts(facts: DataFrame) -> DataFrame:
-    grouped = facts.rollup("taxi_type", "year", "month").agg(
-        F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid")
+    """Trips at four levels. Rows are counted once per fleet, year and month
+    and only those counts are rolled up, so no trip is expanded per level."""
+    monthly = facts.groupBy("taxi_type", "year", "month").agg(F.count(F.lit(1)).alias("n"))
+    grouped = monthly.rollup("taxi_type", "year", "month").agg(
+        F.sum("n").cast("bigint").alias("trips"), F.grouping_id().alias("gid")
     )
     level = (
         F.when(F.col("gid") == 0, "month")
