@@ -106,3 +106,24 @@ def test_every_zone_gets_a_cluster(spark):
     assert {out[z][1] for z in (1, 3, 5, 7)} == {8} and {out[z][1] for z in (2, 4, 6, 8)} == {20}
     assert len({out[z][0] for z in (1, 3, 5, 7)}) == 1 and out[1][0] != out[2][0]
     assert F is not None
+
+
+def test_tip_classifier_learns_a_real_signal(spark):
+    from tripyard.operators.models import tip_classifier_report
+
+    rng = np.random.default_rng(5)
+    rows = []
+    start = datetime(2019, 6, 3, 8)
+    for i in range(2000):
+        fare = float(rng.uniform(3, 60))
+        tipped = fare > 20
+        rows.append(("Green", 1, fare, 0.2 * fare if tipped else 0.0, start + timedelta(minutes=i), int(rng.integers(1, 20)), int(rng.integers(1, 20)), fare / 3))
+    df = spark.createDataFrame(
+        rows,
+        "taxi_type string, payment_type int, fare_amount double, tip_amount double, pickup_datetime timestamp_ntz, "
+        "pickup_location_id bigint, dropoff_location_id bigint, trip_distance double",
+    )
+    report = tip_classifier_report(df).first()
+    assert report.taxi_type == "Green"
+    assert report.train_rows + report.test_rows == 2000
+    assert report.auc > 0.9 and report.accuracy > 0.8
