@@ -54,3 +54,23 @@ def test_csv_fields_respect_quotes(spark):
     assert fields == ["12", '"Cedar Point, East"', '"The ""Old"" Mill"', "", '""', "  pad  "]
     values = df.select(F.transform(csv_fields("line"), csv_value).alias("v")).first()["v"]
     assert values == ["12", "Cedar Point, East", 'The "Old" Mill', None, "", "  pad  "]
+
+
+def test_exact_ranks_span_range_partitions(spark):
+    import math
+    import random
+
+    from tripyard.plans.analytics import exact_rank_values
+
+    random.seed(11)
+    rows = [("big", float(random.randint(0, 500))) for _ in range(3000)]
+    rows += [("small", float(v)) for v in (5, 1, 3)] + [(None, 2.0), (None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_rank_values(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p1": 0.01}, partitions=7).collect()}
+    for group in ("big", "small", None):
+        data = sorted(v for g, v in rows if g == group)
+        n = len(data)
+        assert got[group].n == n
+        assert math.isclose(got[group].mean, sum(data) / n)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p1", 0.01)):
+            assert got[group][name] == data[math.ceil(q * n) - 1]

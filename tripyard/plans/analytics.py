@@ -680,25 +680,56 @@ def _durations(facts: DataFrame) -> DataFrame:
 
 
 def exact_rank_values(
-    values: DataFrame, keys: list[str], value: str, positions: dict[str, float]
+    values: DataFrame,
+    keys: list[str],
+    value: str,
+    positions: dict[str, float],
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Exact order statistics per group without gathering a group's rows.
-
-    Rows are first counted per distinct (group, value), which map-side
-    aggregation shrinks to the number of distinct values; a running count over
-    those distinct values then finds, for each named fraction q, the value at
-    position ceil(q * n) of the ascending order. The same pass yields the
-    group's row count ``n`` and the mean of the values.
+    """Exact order statistics per group, with no group gathered in one task.
+
+    1. Rows are counted per distinct (group, value); map-side aggregation
+       shrinks them to the distinct values.
+    2. Those counts are range-partitioned by (group, value), so a large group
+       spans several partitions in ascending value order, and each partition
+       keeps running counts of its own rows.
+    3. The ranged counts are checkpointed, so the source is read once.
+    4. Per-partition totals (a few rows per group and partition) give each
+       partition's offset within its group; offset plus running count is the
+       global position, and the value at position ceil(q * n) is picked with
+       a plain aggregate.
+
+    Also returns ``n`` and the mean of the values per group.
     """
-    hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("_cum", F.sum("_n").over(upto)).withColumn("_total", F.sum("_n").over(group))
+    spark = values.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hist = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Two branches read the ranged counts; a reliable checkpoint of them keeps
+    # the source from being scanned twice and cuts the lineage.
+    ranged = (
+        hist.repartitionByRange(parts, *keys, value)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_n").over(within))
+    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_n").alias("_part"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_o_pid"),
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    match = F.col("_pid") == F.col("_o_pid")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    positioned = local.join(offsets, match).withColumn("_cum", F.col("_offset") + F.col("_local"))
     picks = [
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
         for name, q in positions.items()
     ]
-    return ranked.groupBy(*keys).agg(
+    return positioned.groupBy(*keys).agg(
         F.sum("_n").alias("n"), (F.sum(F.col(value) * F.col("_n")) / F.sum("_n")).alias("mean"), *picks
     )
 
