@@ -51,8 +51,9 @@ def least_squares_fare(facts: DataFrame) -> DataFrame:
         F.var_pop(y).alias("vyy"),
     )
     det = F.col("v11") * F.col("v22") - F.col("v12") * F.col("v12")
-    a = (F.col("v22") * F.col("v1y") - F.col("v12") * F.col("v2y")) / det
-    b = (F.col("v11") * F.col("v2y") - F.col("v12") * F.col("v1y")) / det
+    # A degenerate design (no spread in a predictor) has no unique fit: null.
+    a = F.try_divide(F.col("v22") * F.col("v1y") - F.col("v12") * F.col("v2y"), det)
+    b = F.try_divide(F.col("v11") * F.col("v2y") - F.col("v12") * F.col("v1y"), det)
     fitted = m.withColumn("coef_distance", a).withColumn("coef_minutes", b)
     mse = F.col("vyy") - F.col("coef_distance") * F.col("v1y") - F.col("coef_minutes") * F.col("v2y")
     return fitted.select(
@@ -261,5 +262,6 @@ def forecast_backtest(facts: DataFrame) -> DataFrame:
         F.sum("a").alias("actual_trips"),
         F.sum("f").alias("forecast_trips"),
         (error / F.count(F.lit(1))).alias("mae"),
-        (error / F.sum("a")).alias("wape"),
+        # Null when the held-out week has no trips at all.
+        F.try_divide(error, F.sum("a")).alias("wape"),
     )

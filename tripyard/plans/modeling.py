@@ -91,7 +91,7 @@ s AS (
                      AND f.wd = a.wd AND f.h = a.h
 )
 SELECT taxi_type, CAST(count(*) AS BIGINT) AS slots, sum(a) AS actual_trips, sum(f) AS forecast_trips,
-       sum(abs(a - f)) / count(*) AS mae, sum(abs(a - f)) / sum(a) AS wape
+       sum(abs(a - f)) / count(*) AS mae, CASE WHEN sum(a) > 0 THEN sum(abs(a - f)) / sum(a) END AS wape
 FROM s GROUP BY 1
 """
 
