@@ -8,6 +8,8 @@ whatever the input size), keeps it, and derives and publishes all four.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,13 +178,18 @@ def refresh_from_facts(spark: SparkSession, facts: DataFrame, refined_root: str)
     Any failure raises; nothing is reported as published after an error.
     """
     cube = count_cube(in_years(facts)).persist()
+
+    def publish_one(name: str) -> tuple[str, str, int]:
+        table_root = f"{refined_root.rstrip('/')}/{name}"
+        report = REPORT_BUILDERS[name](cube).coalesce(1)
+        return name, table_root, snapshots.publish(report, table_root, manifest=True)
+
     try:
-        summary = []
-        for name in REFINED_TABLES:
-            report = REPORT_BUILDERS[name](cube)
-            table_root = f"{refined_root.rstrip('/')}/{name}"
-            version = snapshots.publish(report.coalesce(1), table_root, manifest=True)
-            summary.append((name, table_root, version))
+        cube.count()
+        # The four tables are independent small jobs; Spark runs them side by
+        # side. result() re-raises the first failure, so an error stops the refresh.
+        with ThreadPoolExecutor(max_workers=len(REFINED_TABLES)) as pool:
+            summary = [f.result() for f in [pool.submit(publish_one, n) for n in REFINED_TABLES]]
     finally:
         cube.unpersist()
     parts = []
