@@ -65,12 +65,15 @@ def test_exact_ranks_span_range_partitions(spark):
     random.seed(11)
     rows = [("big", float(random.randint(0, 500))) for _ in range(3000)]
     rows += [("small", float(v)) for v in (5, 1, 3)] + [(None, 2.0), (None, 9.0)]
+    # Seventy values 0..69: the 90th percentile is the 63rd value, 62.
+    rows += [("seventy", float(v)) for v in range(70)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r for r in exact_rank_values(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p1": 0.01}, partitions=7).collect()}
-    for group in ("big", "small", None):
+    for group in ("big", "small", None, "seventy"):
         data = sorted(v for g, v in rows if g == group)
         n = len(data)
         assert got[group].n == n
         assert math.isclose(got[group].mean, sum(data) / n)
-        for name, q in (("p50", 0.5), ("p90", 0.9), ("p1", 0.01)):
-            assert got[group][name] == data[math.ceil(q * n) - 1]
+        for name, (num, den) in (("p50", (1, 2)), ("p90", (9, 10)), ("p1", (1, 100))):
+            assert got[group][name] == data[(num * n + den - 1) // den - 1]
+    assert got["seventy"]["p90"] == 62.0

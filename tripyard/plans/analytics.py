@@ -9,6 +9,8 @@ a single task: partial aggregates are combined, not raw rows.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -725,10 +727,13 @@ def exact_rank_values(
     for k in keys:
         match = match & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
     positioned = local.join(offsets, match).withColumn("_cum", F.col("_offset") + F.col("_local"))
-    picks = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
-        for name, q in positions.items()
-    ]
+    picks = []
+    for name, q in positions.items():
+        # ceil(q * n) in integer arithmetic on q as a fraction, so no rounding
+        # of q * n can move the position.
+        fraction = Fraction(q).limit_denominator(1_000_000)
+        target = F.expr(f"(_total * {fraction.numerator} + {fraction.denominator - 1}) div {fraction.denominator}")
+        picks.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
     return positioned.groupBy(*keys).agg(
         F.sum("_n").alias("n"), (F.sum(F.col(value) * F.col("_n")) / F.sum("_n")).alias("mean"), *picks
     )
@@ -760,8 +765,8 @@ TRIP_DURATION_STATS_SQL = TRIP_FACTS_SQL + f"""
 r AS (SELECT *, row_number() OVER (PARTITION BY taxi_type, year, month ORDER BY minutes) AS pos,
              count(*) OVER (PARTITION BY taxi_type, year, month) AS n FROM d)
 SELECT taxi_type, year, month, CAST(max(n) AS BIGINT) AS trips, avg(minutes) AS mean_minutes,
-       min(minutes) FILTER (WHERE pos = ceil(n * 0.5)) AS median_minutes,
-       min(minutes) FILTER (WHERE pos = ceil(n * 0.9)) AS p90_minutes
+       min(minutes) FILTER (WHERE pos = (n + 1) // 2) AS median_minutes,
+       min(minutes) FILTER (WHERE pos = (9 * n + 9) // 10) AS p90_minutes
 FROM r GROUP BY 1, 2, 3
 """
 
