@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over landed trip files, with checkpoints and
+sinks that tolerate replayed micro-batches."""
