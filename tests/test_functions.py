@@ -77,3 +77,22 @@ def test_exact_ranks_span_range_partitions(spark):
         for name, (num, den) in (("p50", (1, 2)), ("p90", (9, 10)), ("p1", (1, 100))):
             assert got[group][name] == data[(num * n + den - 1) // den - 1]
     assert got["seventy"]["p90"] == 62.0
+
+
+def test_csv_fields_round_trip(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    field = st.text(alphabet=st.sampled_from(list('ab ,"Øé-x1')), min_size=0, max_size=12)
+    lines = st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(rows):
+        # Every field is quoted, with inner quotes doubled, as a CSV writer would.
+        text = [",".join('"' + f.replace('"', '""') + '"' for f in row) for row in rows]
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "i int, line string")
+        parsed = df.select("i", F.transform(csv_fields("line"), csv_value).alias("v")).orderBy("i").collect()
+        assert [r.v for r in parsed] == rows
+
+    check()
