@@ -80,7 +80,14 @@ def pagerank(
         F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("src_sink"), F.col("id").alias("dst"),
         F.lit(False).alias("dst_sink"), F.lit(1.0 / n).alias("p"),
     )
-    transitions = real.unionByName(dangling).unionByName(spread).checkpoint(eager=True)
+    # A zero-weight loop keeps the sink present in every iteration's output;
+    # every node is reached by the sink's spread edges, so each iteration's
+    # grouped sums hold exactly one row per vertex.
+    keep_sink = nodes.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("src_sink"), F.lit(0).cast("bigint").alias("dst"),
+        F.lit(True).alias("dst_sink"), F.lit(0.0).alias("p"),
+    )
+    transitions = real.unionByName(dangling).unionByName(spread).unionByName(keep_sink).checkpoint(eager=True)
     transitions = _small(transitions, transitions.count())
     vertices = nodes.select("id", F.lit(False).alias("sink")).unionByName(
         nodes.agg(F.count(F.lit(1)).alias("_n")).select(
@@ -93,19 +100,11 @@ def pagerank(
     def step(current: DataFrame) -> DataFrame:
         contributions = (
             current.join(transitions, (current.id == transitions.src) & (current.sink == transitions.src_sink))
-            .groupBy("dst", "dst_sink")
+            .groupBy(F.col("dst").alias("id"), F.col("dst_sink").alias("sink"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        # One row per vertex at most, so bounded by the node count checked above.
-        contributions = _small(contributions, n + 1)
-        joined = vertices.join(
-            contributions,
-            (vertices.id == contributions.dst) & (vertices.sink == contributions.dst_sink),
-            "left",
-        )
-        c = F.coalesce(F.col("c"), F.lit(0.0))
-        value = F.when(F.col("sink"), c).otherwise(F.lit((1.0 - damping) / n) + damping * c)
-        return joined.select("id", "sink", value.alias("rank"))
+        value = F.when(F.col("sink"), F.col("c")).otherwise(F.lit((1.0 - damping) / n) + damping * F.col("c"))
+        return contributions.select("id", "sink", value.alias("rank"))
 
     done = 0
     while done < max_iterations:
