@@ -31,8 +31,8 @@ from tripyard.sources.trips import raw_trips, standardized_fleet
 
 _BATCH = re.compile(r"^b(\d{6})$")
 
-# Largest list of new files sent to every task instead of shuffled.
-BROADCAST_FILE_LIMIT = 100_000
+# Largest list of new file names used as a literal filter; beyond it a join selects the rows.
+FILE_LIST_LIMIT = 10_000
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
@@ -113,9 +113,15 @@ def load_new_files(spark: SparkSession, raw: DataFrame, fleet: Fleet, table_root
             return 0
         numbers = _all_batch_numbers(spark, [ledger, staging])
         batch = (max(numbers) + 1) if numbers else 1
-        # The file list is broadcast only while it is small enough to be metadata.
-        files = F.broadcast(new_files) if count <= BROADCAST_FILE_LIMIT else new_files
-        rows = standardized_fleet(raw.join(files, "source_file", "left_semi"), fleet)
+        if count <= FILE_LIST_LIMIT:
+            # A short list of names is metadata: as a literal IN filter it is
+            # pushed into the Parquet scan, so row groups of files already
+            # loaded are skipped instead of read.
+            names = [r.source_file for r in new_files.collect()]
+            selected = raw.where(F.col("source_file").isin(names))
+        else:
+            selected = raw.join(new_files, "source_file", "left_semi")
+        rows = standardized_fleet(selected, fleet)
         rows.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(
             f"{staging}/b{batch:06d}"
         )
