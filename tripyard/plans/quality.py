@@ -8,7 +8,7 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.fleets import FLEETS, YELLOW, Fleet
@@ -122,15 +122,25 @@ def late_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stray_partitions(facts: DataFrame) -> DataFrame:
-    partitions = facts.groupBy("taxi_type", "year", "month").agg(
-        F.count(F.lit(1)).alias("trips"), F.countDistinct("source_file").alias("source_files")
+    """Partitions (fleet, pickup year and month) that no file of the fleet is
+    named for, from one scan.
+
+    Trips are counted per partition and file; a window over those few rows
+    per fleet gathers the fleet's file months, so no second pass over the
+    trips is needed. The partition of null pickups always qualifies."""
+    per_file = facts.groupBy("taxi_type", "year", "month", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    file_index = file_year("source_file") * 12 + file_month("source_file")
+    fleet = Window.partitionBy("taxi_type")
+    with_months = per_file.withColumn("_file_months", F.collect_set(file_index).over(fleet))
+    partitions = with_months.groupBy("taxi_type", "year", "month").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.count(F.lit(1)).alias("source_files"),
+        F.first("_file_months").alias("_file_months"),
     )
-    file_months = (
-        facts.select("taxi_type", "source_file").distinct()
-        .select("taxi_type", file_year("source_file").alias("year"), file_month("source_file").alias("month"))
-        .distinct()
+    own_file = F.array_contains("_file_months", F.col("year") * 12 + F.col("month"))
+    return partitions.where(~F.coalesce(own_file, F.lit(False))).select(
+        "taxi_type", "year", "month", "trips", "source_files"
     )
-    return partitions.join(file_months, ["taxi_type", "year", "month"], "left_anti")
 
 
 def stray_pickup_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
