@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = byte_pairs.fingerprints(table(spark, source, "documents"), byte_pairs.load_tokenizer(path), ["doc_id"])
     return found.select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Components of documents that share three quarters of their five-word shingles."""
+    return shingle_join.similar_documents(table(spark, source, "documents"))
