@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join
 from tripyard.llm.queries import table
 from tripyard.session import new_lake
 
@@ -21,6 +21,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares most of its word shingles."""
+    return shingle_join.one_of_each(docs)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold benchmark passages."""
     return decontaminate.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
@@ -34,6 +39,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_contaminated),
     ("byte-pair encoding", tokens),
 ]
