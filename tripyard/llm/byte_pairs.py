@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.words import blocks
+from tripyard.llm.words import blocks, row_and_text
 
 #: How byte-level BPE of this family splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,7 +96,7 @@ def encode_text(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
 
 def encode(docs: DataFrame, tokenizer: tiktoken.Encoding, carried: list[str]) -> DataFrame:
     """One row per document: row (the carried columns), n_tokens and ids (array of int); null counts as empty."""
-    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.col("text").cast("string").alias("text"))
+    docs = row_and_text(docs, carried)
     schema = docs.select("row", F.lit(0).cast("long").alias("n_tokens"), F.lit(None).cast("array<int>").alias("ids")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,7 @@ def fingerprints(docs: DataFrame, tokenizer: tiktoken.Encoding, carried: list[st
     One row per document: row, n_tokens, ids_sha256 (of the ids as little-endian
     unsigned 32-bit integers) and decoded_sha256 (of the decoded text in UTF-8).
     Ids never leave the task that makes them."""
-    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.col("text").cast("string").alias("text"))
+    docs = row_and_text(docs, carried)
     schema = docs.select(
         "row", F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")
     ).schema

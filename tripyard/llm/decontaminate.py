@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.llm.words import ALPHANUMERIC, PLACES, blocks, ngrams, text_bytes, words
+from tripyard.llm.words import ALPHANUMERIC, PLACES, blocks, ngrams, row_and_text, text_bytes, words
 
 WINDOW = 13
 #: Text of benchmark items whose tables a task holds at a time.
@@ -168,9 +168,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, carried: list[str]) ->
     (sorted ids of the items found) and contaminated. Null and empty texts have no
     words and no hits; an item without an id still hits words but is not listed;
     repeated items and repeated documents each keep their own result."""
-    scanned = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"),
-        F.col("text").cast("string").alias("text"),
+    scanned = row_and_text(docs, carried).select(
+        "row",
+        "text",
         F.lit(0).cast("long").alias("n_words"),
         F.lit(0).cast("long").alias("n_hit"),
         F.lit(None).cast("binary").alias("hits"),

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.words import SPACED, blocks, text_bytes
+from tripyard.llm.words import SPACED, blocks, row_and_text, text_bytes
 from tripyard.session import new_lake
 
 #: Bytes that the rolling hash sees; no cut falls nearer to a text's start.
@@ -104,9 +104,7 @@ def verified_size(docs: DataFrame, size: int = IDENTIFIER_BYTES) -> int:
 
 def recipes(docs: DataFrame, size: int, carried: list[str]) -> DataFrame:
     """One row per document: row (the carried columns), recipe and text_sha256 of the normalised text."""
-    docs = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.col("text").cast("string").alias("text")
-    )
+    docs = row_and_text(docs, carried)
     schema = docs.select("row", F.lit(b"").alias("recipe"), F.lit("").alias("text_sha256")).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join, toxicity
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -53,3 +53,15 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return shingle_join.similar_documents(table(spark, source, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is toxic, from the labelled ones that are not held out."""
+    docs = table(spark, source, "documents")
+    model = toxicity.train(docs, table(spark, source, "labels"))
+    return toxicity.score(docs, model, ["doc_id"]).select(
+        "row.doc_id",
+        (toxicity.fold(F.col("row.doc_id")) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

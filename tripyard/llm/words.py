@@ -17,9 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE = 1 << 18
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 15
 
 
@@ -56,6 +58,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def row_and_text(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """The text beside a struct of the columns to carry along, so that no result's name can clash with theirs."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.col("text").cast("string").alias("text"))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and where each text starts; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -78,14 +85,15 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             start = end
 
 
-def _long_word(data: np.ndarray, alphabet: np.ndarray, start: int, limit: int) -> tuple[int, int]:
+def _long_word(data: np.ndarray, alphabet: np.ndarray, start: int, limit: int, head: int | None) -> tuple[int, int]:
     """End and raw fingerprint of a word that may span many pieces."""
     total, shift, at = 0, 1, start
     while at < limit:
         codes = alphabet[data[at : min(at + PIECE, limit)]]
         stops = np.flatnonzero(codes == 0)
         length = int(stops[0]) if stops.size else codes.size
-        part = (_BYTE_VALUES[codes[:length]] * _POWERS[:length]).sum(dtype=np.uint64)
+        counted = length if head is None else max(0, min(length, head - (at - start)))
+        part = (_BYTE_VALUES[codes[:counted]] * _POWERS[:counted]).sum(dtype=np.uint64)
         total = (total + int(part) * shift) % _MODULUS
         shift = shift * pow(_BASE, length, _MODULUS) % _MODULUS
         at += length
@@ -94,8 +102,10 @@ def _long_word(data: np.ndarray, alphabet: np.ndarray, start: int, limit: int) -
     return at, total
 
 
-def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words, and for each text where its words start (one more entry ends the last)."""
+def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray, head: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words, and for each text where its words start (one more entry ends the last).
+
+    With ``head``, only so many bytes from a word's start count."""
     prints, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at, limit = int(offsets[0]), int(offsets[-1])
     while at < limit:
@@ -113,7 +123,7 @@ def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[
                     cut = 1
                 else:
                     stop = int(offsets[np.searchsorted(offsets, at, "right")])
-                    stop, raw = _long_word(data, alphabet, at, stop)
+                    stop, raw = _long_word(data, alphabet, at, stop, head)
                     prints.append(np.array([raw], np.uint64))
                     starts.append(np.array([at]))
                     at = stop
@@ -124,6 +134,8 @@ def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[
         after = np.r_[inside[1:], False]
         first = np.flatnonzero(inside & (~before | fresh[:-1]))
         last = np.flatnonzero(inside & (~after | fresh[1:])) + 1
+        if head is not None:
+            last = np.minimum(last, first + head)
         sums = np.zeros(codes.size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[codes] * _POWERS[: codes.size], out=sums[1:])
         prints.append((sums[last] - sums[first]) * _INVERSES[first])
