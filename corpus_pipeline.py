@@ -11,11 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join, toxicity
 from tripyard.llm.queries import table
 from tripyard.session import new_lake
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents that are likelier toxic than not."""
+    return toxicity.drop_toxic(docs, table(spark, sf_dir, "labels"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for white space."""
     return exact_dedup.drop_copies(docs)
@@ -38,6 +43,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
     ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_contaminated),
