@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup, shingle_join, toxicity
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, personal_data, secrets, shingle_join, spans, toxicity
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -65,3 +65,26 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def _span_report(found: DataFrame, certain: Column, counted: list[str]) -> DataFrame:
+    """Counts and digest of the spans that are certain, and all spans as text."""
+    return found.select(
+        "row.doc_id",
+        *[spans.count(certain, kind).alias(f"n_{kind}") for kind in counted],
+        _digest(spans.written(certain)).alias("base_sha256"),
+        spans.written(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find(table(spark, source, "documents"), ["doc_id"])
+    return _span_report(found, F.col("certain"), personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Where documents hold passwords, access keys and long hexadecimal strings."""
+    found = secrets.find(table(spark, source, "documents"), ["doc_id"])
+    counted = ["assign", "access", "hex"]
+    return _span_report(found, F.filter("spans", lambda s: s["kind"].isin(counted)), counted)
