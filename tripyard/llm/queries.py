@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup, personal_data, secrets, shingle_join, spans, toxicity
+from tripyard.llm import byte_pairs, decontaminate, exact_dedup, licenses, line_dedup, personal_data, secrets, sequence_model, shingle_join, spans, toxicity
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -88,3 +88,20 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     found = secrets.find(table(spark, source, "documents"), ["doc_id"])
     counted = ["assign", "access", "hex"]
     return _span_report(found, F.filter("spans", lambda s: s["kind"].isin(counted)), counted)
+
+
+def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is under a word model of those not held out."""
+    return sequence_model.score(table(spark, source, "documents"))
+
+
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Licences that documents name, with how closely."""
+    found = licenses.scan(table(spark, source, "documents"), ["doc_id"])
+    return found.select("row.doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Lines of documents that repeat, exactly or nearly, a line before."""
+    found = line_dedup.repeated_lines(table(spark, source, "documents"), ["doc_id"])
+    return found.select("row.doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated")

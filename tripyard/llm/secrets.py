@@ -103,8 +103,8 @@ def trigram_query(pattern: str) -> Query:
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, doc_id) for every document that contains one of the trigrams in either case."""
-    text = F.lower(F.col("text").cast("string"))
-    held = F.array_compact(F.array(*[F.when(text.contains(t), F.lit(t)) for t in trigrams]))
+    docs = docs.select("doc_id", F.lower(F.col("text").cast("string")).alias("text"))  # lower-cased once for all
+    held = F.array_compact(F.array(*[F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in trigrams]))
     return docs.select("doc_id", F.explode(held).alias("trigram")).distinct()
 
 
