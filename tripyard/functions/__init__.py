@@ -103,7 +103,7 @@ def file_month(source_file: Column | str) -> Column:
 
 
 # A comma splits CSV fields only when an even number of quotes follows it.
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -115,7 +115,7 @@ def csv_fields(line: Column | str) -> Column:
 def csv_value(field: Column) -> Column:
     """A raw CSV field as text: quotes removed, a doubled quote inside quotes
     read as one quote, padding kept, and an empty unquoted field null."""
-    unquoted = F.regexp_replace(field, r'"((?:[^"]|"")*)"', "$1")
+    unquoted = F.regexp_replace(field, r'"([^"]*+(?:""[^"]*+)*+)"', "$1")
     return F.when(field == "", F.lit(None).cast("string")).otherwise(
         F.regexp_replace(unquoted, '""', '"')
     )

@@ -52,7 +52,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-11,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """Weighted PageRank: location_id, rank, with ranks summing to 1.
 
@@ -61,7 +60,8 @@ def pagerank(
     "sink" node: every dangling node sends its whole rank to the sink, and the
     sink sends its value to every node in equal parts. The sink's value lags
     by one iteration, which leaves the fixed point unchanged, so no iteration
-    needs a global sum on the driver."""
+    needs a global sum on the driver. Each iteration shrinks the change by the
+    damping factor, so it always falls below the tolerance."""
     nodes = nodes.select("id").persist()
     n = nodes.count()
     if n == 0:
@@ -106,12 +106,10 @@ def pagerank(
         value = F.when(F.col("sink"), F.col("c")).otherwise(F.lit((1.0 - damping) / n) + damping * F.col("c"))
         return contributions.select("id", "sink", value.alias("rank"))
 
-    done = 0
-    while done < max_iterations:
+    while True:
         start = ranks
-        for _ in range(min(BLOCK, max_iterations - done)):
+        for _ in range(BLOCK):
             ranks = step(ranks)
-            done += 1
         ranks = ranks.checkpoint(eager=True)
         change = (
             ranks.alias("a").join(start.alias("b"), ["id", "sink"])
@@ -124,7 +122,7 @@ def pagerank(
     return ranks.where(~F.col("sink")).select(F.col("id").alias("location_id"), "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """location_id, component (smallest id in its component), component_size.
 
     Min-label propagation over the undirected edges: every node repeatedly
@@ -150,12 +148,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .agg(F.min("label").alias("label"))
         )
 
-    done = 0
-    while done < max_iterations:
+    while True:
         start = labels
-        for _ in range(min(BLOCK, max_iterations - done)):
+        for _ in range(BLOCK):
             labels = step(labels)
-            done += 1
         labels = labels.checkpoint(eager=True)
         changed = (
             labels.alias("a").join(start.alias("b"), "id").where(F.col("a.label") != F.col("b.label")).count()

@@ -28,7 +28,10 @@ def _quote(name: str) -> str:
 def register_table(
     spark: SparkSession, database: str, table: str, location: str, partitioned: bool
 ) -> None:
+    """Point an external table at a location; a managed table of that name is never dropped, as its data would go too."""
     name = f"{_quote(database)}.{_quote(table)}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{database}.{table} is a managed table; drop it before registering another location")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     schema = spark.read.option("basePath", location).parquet(location).schema
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)

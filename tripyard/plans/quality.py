@@ -384,8 +384,8 @@ FARE_COMPONENTS = {
                "improvement_surcharge", "congestion_surcharge", "airport_fee"),
 }
 
-# Largest difference, in currency units, still treated as rounding.
-FARE_TOLERANCE = 0.01
+# Largest difference, in whole cents, still treated as rounding.
+FARE_TOLERANCE_CENTS = 1
 
 
 def fare_mismatches(raw: DataFrame, fleet: Fleet) -> DataFrame:
@@ -395,13 +395,14 @@ def fare_mismatches(raw: DataFrame, fleet: Fleet) -> DataFrame:
     present = [c for c in FARE_COMPONENTS[fleet.name] if c in raw.columns]
     charges = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in present), F.lit(0.0))
     difference = F.abs(F.col("total_amount") - charges)
+    differs = F.round(difference * 100) > FARE_TOLERANCE_CENTS
     return (
         raw.where(F.col("total_amount").isNotNull())
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(difference > FARE_TOLERANCE).alias("mismatched_rows"),
-            F.max(F.when(difference > FARE_TOLERANCE, difference)).alias("max_difference"),
+            F.count_if(differs).alias("mismatched_rows"),
+            F.max(F.when(differs, difference)).alias("max_difference"),
         )
         .withColumn("taxi_type", F.lit(fleet.label))
         .select("taxi_type", "source_file", "rows", "mismatched_rows", "max_difference")
@@ -417,9 +418,9 @@ def _fare_sql(table: str, label: str, components: tuple[str, ...]) -> str:
     charges = " + ".join(f"coalesce({c}, 0)" for c in components)
     return f"""
 SELECT '{label}' AS taxi_type, source_file, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) FILTER (WHERE abs(total_amount - ({charges})) > {FARE_TOLERANCE}) AS BIGINT)
+       CAST(count(*) FILTER (WHERE round(abs(total_amount - ({charges})) * 100) > {FARE_TOLERANCE_CENTS}) AS BIGINT)
          AS mismatched_rows,
-       max(abs(total_amount - ({charges}))) FILTER (WHERE abs(total_amount - ({charges})) > {FARE_TOLERANCE})
+       max(abs(total_amount - ({charges}))) FILTER (WHERE round(abs(total_amount - ({charges})) * 100) > {FARE_TOLERANCE_CENTS})
          AS max_difference
 FROM {table} WHERE total_amount IS NOT NULL GROUP BY source_file"""
 
