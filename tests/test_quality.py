@@ -59,19 +59,14 @@ def test_quarantine_reasons_follow_rule_order(spark):
 
 def test_quarantine_split_keeps_every_row_once(spark, small_dir, scratch):
     from tripyard.fleets import FLEETS
-    from tripyard.plans import publish as snapshots
     from tripyard.plans.quality import split_checked
+    from tripyard.plans.trusted import read_trusted
     from tripyard.sources.trips import raw_trips
 
     quarantined = split_checked(spark, small_dir, scratch)
-    total_quarantined = quarantined.count()
+    by_fleet = {r.taxi_type: r["count"] for r in quarantined.groupBy("taxi_type").count().collect()}
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
     for fleet in FLEETS:
-        table = snapshots.read_version(spark, f"{scratch}/checked/{fleet.contract}")
-        counts = {r.outcome: r["count"] for r in table.groupBy("outcome").count().collect()}
-        assert sum(counts.values()) == raw_trips(spark, small_dir, fleet).count()
-        assert table.where((F.col("outcome") == "trusted") & (F.size("reasons") > 0)).count() == 0
-        assert table.where((F.col("outcome") == "quarantine") & (F.size("reasons") == 0)).count() == 0
-    assert total_quarantined == sum(
-        snapshots.read_version(spark, f"{scratch}/checked/{f.contract}").where(F.col("outcome") == "quarantine").count()
-        for f in FLEETS
-    )
+        valid = read_trusted(spark, scratch, fleet)
+        assert valid.count() + by_fleet[fleet.label] == raw_trips(spark, small_dir, fleet).count()
+        assert valid.where("total_amount < 0 OR pickup_datetime IS NULL").count() == 0

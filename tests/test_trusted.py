@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.fleets import GREEN, YELLOW
-from tripyard.plans import incremental
+from tripyard.plans import batches, incremental
 from tripyard.plans import publish as snapshots
 from tripyard.plans.trusted import (
     compact_table,
@@ -120,13 +120,16 @@ def test_incremental_runs_equal_one_full_build(spark, scratch, monkeypatch):
     ]
     raw = raw_rows(spark, GREEN, rows)
     full_root = f"{scratch}/full"
-    incremental.load_new_files(spark, raw, GREEN, full_root)
+    write_trusted(standardized_fleet(raw, GREEN), full_root, 10)
+    assert incremental.load_new_files(spark, raw, GREEN, full_root) == 0
+    compact_table(spark, full_root)
+    assert incremental.load_new_files(spark, raw, GREEN, full_root) == 0
 
     root = f"{scratch}/runs"
     assert incremental.load_new_files(spark, raw.where(F.col("source_file") == jan), GREEN, root) == 1
 
     # A run that stops after recording its files but before moving them in.
-    move = incremental._move_staged
+    move = batches.move_staged
 
     def stop(spark_, root_, batch):
         if batch == 2:
@@ -134,7 +137,7 @@ def test_incremental_runs_equal_one_full_build(spark, scratch, monkeypatch):
         move(spark_, root_, batch)
 
     with monkeypatch.context() as patch:
-        patch.setattr(incremental, "_move_staged", stop)
+        patch.setattr(batches, "move_staged", stop)
         with pytest.raises(RuntimeError):
             incremental.load_new_files(spark, raw.where(F.col("source_file") != mar), GREEN, root)
 

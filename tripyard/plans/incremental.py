@@ -1,138 +1,58 @@
 """Incremental loading of raw trip files into a trusted table, exactly once.
 
 A source file is one distinct ``source_file`` value. Each run loads every file
-not yet recorded in the table's ledger and appends its standardised rows into
-the partitions of their pickup month; rows already in the table are never
-touched, so a late row in a later file cannot erase its month.
+of which the table has no rows yet and appends its standardised rows into the
+partitions of their pickup month; rows already in the table are never touched,
+so a late row in a later file cannot erase its month. Since the table itself
+tells what it holds, full builds and compactions need no record of their own.
 
 Protocol for one batch ``b`` (safe to stop at any point and rerun):
 
-1. write the batch's rows to ``_staging/b/`` and the list of its files to
-   ``_staging/b_files/``; an interrupted write leaves no ``_SUCCESS`` and the
-   batch is simply redone under a new number;
-2. record the file list in ``_ledger/b/`` -- from here on the files count as
-   loaded;
+1. write the batch's rows to ``_staging/b/``; an interrupted write is never
+   recorded and the batch is simply redone under a new number;
+2. record the batch's files in ``_ledger/b/`` -- from here on it will arrive;
 3. move each staged data file into the table's current version (a rename per
-   file). A rerun finishes moving whatever a stopped run left in staging.
+   file). The next run or rebuild first finishes what a stopped run left.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.fleets import FLEETS, Fleet
+from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
 from tripyard.plans.trusted import PARTITION_COLUMNS, trusted_root
-from tripyard.session import hadoop_fs, list_dir, new_lake, path_exists
+from tripyard.session import new_lake
 from tripyard.sources.trips import raw_trips, standardized_fleet
 
-_BATCH = re.compile(r"^b(\d{6})$")
-
-# Largest list of new file names used as a literal filter; beyond it a join selects the rows.
-FILE_LIST_LIMIT = 10_000
-
-
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    found = []
-    for name, is_dir, _ in list_dir(spark, folder):
-        match = _BATCH.match(name)
-        if is_dir and match and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            found.append(int(match.group(1)))
-    return sorted(found)
-
-
-def _all_batch_numbers(spark: SparkSession, folders: list[str]) -> list[int]:
-    numbers = []
-    for folder in folders:
-        for name, is_dir, _ in list_dir(spark, folder):
-            match = re.match(r"^b(\d{6})", name)
-            if is_dir and match:
-                numbers.append(int(match.group(1)))
-    return numbers
-
 
 def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
-    """Files recorded as loaded, one row per file."""
-    ledger = f"{table_root}/_ledger"
-    done = _batches(spark, ledger)
-    if not done:
-        return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(*[f"{ledger}/b{b:06d}" for b in done]).select("source_file").distinct()
-
-
-def _ensure_version(spark: SparkSession, table_root: str) -> str:
-    """Folder of the table's current version, creating an empty version 1."""
+    """Files whose rows the table's current version holds, one row per file."""
     version = snapshots.current_version(spark, table_root)
     if version is None:
-        target = snapshots.version_path(table_root, 1)
-        fs, jpath = hadoop_fs(spark, target)
-        fs.mkdirs(jpath)
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS"), True).close()
-        return target
-    return snapshots.version_path(table_root, version)
-
-
-def _move_staged(spark: SparkSession, table_root: str, batch: int) -> None:
-    """Move the data files of a recorded batch into the current version."""
-    staged = f"{table_root}/_staging/b{batch:06d}"
-    target = _ensure_version(spark, table_root)
-    fs, jstaged = hadoop_fs(spark, staged)
-    if not fs.exists(jstaged):
-        return
-    jvm = spark.sparkContext._jvm
-    iterator = fs.listFiles(jstaged, True)
-    moves = []
-    while iterator.hasNext():
-        path = iterator.next().getPath()
-        if path.getName().startswith(("_", ".")):
-            continue
-        relative = path.toString()[len(fs.makeQualified(jstaged).toString()) + 1:]
-        moves.append((path, jvm.org.apache.hadoop.fs.Path(f"{target}/{relative}")))
-    for source, destination in moves:
-        fs.mkdirs(destination.getParent())
-        if not fs.rename(source, destination):
-            raise IOError(f"could not move {source} to {destination}")
+        return spark.createDataFrame([], "source_file string")
+    return snapshots.read_version(spark, table_root, version).select("source_file").distinct()
 
 
 def load_new_files(spark: SparkSession, raw: DataFrame, fleet: Fleet, table_root: str) -> int:
-    """Load the files of ``raw`` not loaded before; return how many were new."""
-    ledger = f"{table_root}/_ledger"
-    staging = f"{table_root}/_staging"
-    for batch in _batches(spark, ledger):
-        _move_staged(spark, table_root, batch)
-
-    new_files = (
-        raw.select("source_file").distinct().join(loaded_files(spark, table_root), "source_file", "left_anti")
-    ).persist()
-    try:
-        count = new_files.count()
-        if count == 0:
-            return 0
-        numbers = _all_batch_numbers(spark, [ledger, staging])
-        batch = (max(numbers) + 1) if numbers else 1
-        if count <= FILE_LIST_LIMIT:
-            # A short list of names is metadata: as a literal IN filter it is
-            # pushed into the Parquet scan, so row groups of files already
-            # loaded are skipped instead of read.
-            names = [r.source_file for r in new_files.collect()]
-            selected = raw.where(F.col("source_file").isin(names))
-        else:
-            selected = raw.join(new_files, "source_file", "left_semi")
-        rows = standardized_fleet(selected, fleet)
-        rows.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(
-            f"{staging}/b{batch:06d}"
-        )
-        new_files.coalesce(1).write.parquet(f"{staging}/b{batch:06d}_files")
-        spark.read.parquet(f"{staging}/b{batch:06d}_files").coalesce(1).write.parquet(
-            f"{ledger}/b{batch:06d}"
-        )
-    finally:
-        new_files.unpersist()
-    _move_staged(spark, table_root, batch)
-    return count
+    """Load the files of ``raw`` not loaded before; return how many were new.
+
+    Rows that name no file can't be told from loaded ones and are left to full builds."""
+    batches.settle(spark, table_root)
+    files = raw.select("source_file").where("source_file IS NOT NULL").distinct()
+    # Files are monthly, so their names are few; as a literal filter they are pushed
+    # into the Parquet scan, which skips row groups of files already loaded.
+    names = [r.source_file for r in files.join(loaded_files(spark, table_root), "source_file", "left_anti").collect()]
+    if not names:
+        return 0
+    batch = batches.next_batch(spark, table_root)
+    rows = standardized_fleet(raw.where(F.col("source_file").isin(names)), fleet)
+    rows.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(f"{table_root}/_staging/b{batch:06d}")
+    spark.createDataFrame([(n,) for n in names], "source_file string").coalesce(1).write.parquet(f"{table_root}/_ledger/b{batch:06d}")
+    batches.move_staged(spark, table_root, batch)
+    return len(names)
 
 
 def partition_summary(table: DataFrame, label: str) -> DataFrame:

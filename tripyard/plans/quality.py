@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tripyard.fleets import FLEETS, YELLOW, Fleet
 from tripyard.functions import file_month, file_year
 from tripyard.plans import publish as snapshots
-from tripyard.plans.trusted import PARTITION_COLUMNS
-from tripyard.session import new_lake
+from tripyard.plans.trusted import PARTITION_COLUMNS, trusted_root, write_trusted
+from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import raw_trips, read_table, standardized_fleet, trip_facts
 from tripyard.sources.sql import TRIP_FACTS_SQL, ZONES_SQL
 from tripyard.sources.zones import ZONE_FIELDS, split_zone_lines
@@ -199,20 +199,17 @@ QUARANTINE_COLUMNS = (
 
 
 def split_checked(spark: SparkSession, source_dir: str, lake_root: str) -> DataFrame:
-    """Write every fleet's checked trips once, partitioned by outcome, and
-    return the quarantined rows.
-
-    Valid rows land in ``trusted/{table}`` and quarantined rows, with their
-    reasons, in ``quarantine/{table}``: one scan and one write per fleet
-    produce both tables.
-    """
+    """Write every fleet's valid trips to its trusted table and the others, with
+    their reasons, to ``quarantine/{table}``; return the quarantined rows."""
     parts = []
     for fleet in FLEETS:
         checked = rule_breaches(standardized_fleet(raw_trips(spark, source_dir, fleet), fleet))
-        outcome = F.when(F.size("reasons") > 0, "quarantine").otherwise("trusted")
-        root = f"{lake_root}/checked/{fleet.contract}"
-        snapshots.publish(checked.withColumn("outcome", outcome), root, ("outcome",) + PARTITION_COLUMNS)
-        quarantined = snapshots.read_version(spark, root).where(F.col("outcome") == "quarantine")
+        input_bytes = total_bytes(spark, [fleet.raw_path(source_dir)])
+        write_trusted(checked.where(F.size("reasons") == 0).drop("reasons"), trusted_root(lake_root, fleet), input_bytes)
+        root = f"{lake_root}/quarantine/{fleet.contract}"
+        version = snapshots.publish(checked.where(F.size("reasons") > 0), root, PARTITION_COLUMNS)
+        # With the schema given, a version without rows can be read too.
+        quarantined = spark.read.schema(checked.schema).parquet(snapshots.version_path(root, version))
         parts.append(quarantined.withColumn("taxi_type", F.lit(fleet.label)).select(*QUARANTINE_COLUMNS))
     return _union(parts)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripyard.fleets import FLEETS, GREEN, YELLOW, Fleet
 from tripyard.functions import file_year
+from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
 from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import raw_trips, read_table, standardized_fleet
@@ -58,6 +59,7 @@ def write_trusted(
     sized = df.coalesce(write_tasks(input_bytes))
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    batches.settle(spark, table_root)
     version = snapshots.current_version(spark, table_root) if mode == "append" else None
     if version is None:
         return snapshots.publish(
@@ -169,6 +171,7 @@ def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARG
     k tasks and no partition receives more than k files. The rewrite is a new
     version, so readers switch over only once it is complete.
     """
+    batches.settle(spark, table_root)
     current = snapshots.current_version(spark, table_root)
     if current is None:
         raise FileNotFoundError(f"no complete version under {table_root}")
@@ -216,9 +219,9 @@ def compact_trusted_partitions(spark: SparkSession, source_dir: str) -> DataFram
         size = total_bytes(spark, [fleet.raw_path(source_dir)])
         raw = raw.withColumn("_file_year", file_year("source_file"))
         years = sorted(r[0] for r in raw.select("_file_year").distinct().collect() if r[0] is not None)
-        batches = [raw.where(F.col("_file_year") == y) for y in years]
-        batches.append(raw.where(F.col("_file_year").isNull()))
-        for batch in batches:
+        by_year = [raw.where(F.col("_file_year") == y) for y in years]
+        by_year.append(raw.where(F.col("_file_year").isNull()))
+        for batch in by_year:
             write_trusted(standardized_fleet(batch.drop("_file_year"), fleet), root, size, "append")
         compact_table(spark, root)
         results.append(partition_counts(snapshots.read_version(spark, root), fleet.label))
