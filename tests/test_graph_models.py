@@ -79,19 +79,21 @@ def test_least_squares_matches_numpy(spark):
     assert abs(got.rmse - rmse) < 1e-8
 
 
-def test_forecast_is_the_mean_of_the_last_four_weeks(spark):
+def test_forecast_weighs_the_whole_history(spark):
     end = datetime(2019, 3, 1)
     rows = []
-    for week in range(1, 5):
+    for week in range(1, 6):  # the fifth week lies in January and was delivered late, in February's file
         when = end - timedelta(weeks=week) + timedelta(hours=9)
-        rows += [("Green", 7, when, when.year, when.month, f"raw/green_taxi/trip_{when.year}_{when.month:02d}.parquet")] * week
+        rows += [("Green", 7, when, "raw/green_taxi/trip_2019_02.parquet")] * week
+    rows.append(("Green", 7, end + timedelta(days=900), "raw/green_taxi/trip_2019_02.parquet"))
     df = spark.createDataFrame(
-        rows, "taxi_type string, pickup_location_id bigint, pickup_datetime timestamp_ntz, year int, month int, source_file string"
+        rows, "taxi_type string, pickup_location_id bigint, pickup_datetime timestamp_ntz, source_file string"
     )
-    got = demand_forecast(df).collect()
-    assert [(r.pickup_location_id, r.forecast_hour, r.expected_trips) for r in got] == [
-        (7, datetime(2019, 3, 1, 9), 2.5)
-    ]
+    weights = [0.5 ** (week / 4) for week in range(5)]
+    want = sum(w * n for n, w in enumerate(weights, 1)) / sum(weights[:4])  # files cover four weeks
+    (got,) = demand_forecast(df).collect()
+    assert (got.pickup_location_id, got.forecast_hour) == (7, datetime(2019, 3, 1, 9))
+    assert abs(got.expected_trips - want) < 1e-9
 
 
 def test_every_zone_gets_a_cluster(spark):

@@ -176,55 +176,98 @@ def zone_profile_clusters(facts: DataFrame, k: int = 4, seed: int = 1) -> DataFr
     )
 
 
+def _nearest(zones: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Each zone with the number and distance of its nearest centre, the smaller number on a tie."""
+    choices = []
+    for number, centre in enumerate(centres, 1):
+        squares = F.zip_with("shares", F.lit(centre), lambda a, b: (a - b) * (a - b))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+        # rounded, so that noise in the last digits does not decide between equals
+        choices.append(F.struct(F.round(distance, 12).alias("near"), F.lit(number).alias("cluster"), distance.alias("distance")))
+    nearest = zones.withColumn("nearest", F.array_min(F.array(*choices)))
+    return nearest.select("location_id", "trips", "shares", "nearest.cluster", "nearest.distance")
+
+
+def busiest_zone_groups(facts: DataFrame, k: int = 5) -> DataFrame:
+    """Group zones around the hourly profiles of the ``k`` busiest ones.
+
+    Zones join their nearest centre and centres move to the mean of their zones
+    until no zone changes its group, so the result needs no seed. Only the ``k``
+    centres pass through the driver. Returns location_id, trips, cluster (from 1)
+    and the distance to the cluster's centre."""
+    shares = F.array(*[F.col(f"h{h}") for h in range(24)]).alias("shares")
+    zones = hourly_profiles(facts).select(F.col("pickup_location_id").alias("location_id"), "trips", shares)
+    zones = zones.checkpoint(eager=True)
+    centres = [r.shares for r in zones.orderBy(F.desc("trips"), "location_id").limit(k).collect()]
+    if not centres:
+        return zones.select("location_id", "trips", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    means = F.array(*[F.avg(F.col("shares")[h]) for h in range(24)]).alias("mean")
+    members = F.sum(F.xxhash64("location_id").cast("decimal(38,0)")).alias("members")
+    before = None
+    while True:
+        grouped = _nearest(zones, centres)
+        found = grouped.groupBy("cluster").agg(means, members).collect()
+        now = {r.cluster: r.members for r in found}
+        if now == before:
+            return grouped.drop("shares")
+        before = now
+        for r in found:
+            centres[r.cluster - 1] = r.mean
+
+
 # --- demand forecast -------------------------------------------------------
 
-HISTORY_DAYS = 28
 HORIZON_DAYS = 7
+#: Weeks after which a week of history counts half as much.
+HALF_LIFE_WEEKS = 4
+_WEEKLY = 0.5 ** (1 / HALF_LIFE_WEEKS)
 
 
-def _plausible_with_end(facts: DataFrame) -> DataFrame:
-    """Pickups inside their file's month, with ``end``: midnight after the
-    fleet's latest monthly file. Stray timestamps neither move the end nor
-    enter the history."""
-    fy, fm = file_year("source_file"), file_month("source_file")
-    plausible = facts.where(
-        F.col("pickup_datetime").isNotNull()
-        & F.col("pickup_location_id").isNotNull()
-        & (F.col("year") == fy)
-        & (F.col("month") == fm)
+def hourly_history(facts: DataFrame) -> DataFrame:
+    """Trips per fleet, pickup zone and hour, with ``start`` and ``end`` of the months
+    that the fleet's files cover.
+
+    The counts are checkpointed, so that the trips are read once."""
+    file = file_year("source_file") * 12 + file_month("source_file") - 1
+    counts = (
+        facts.where(F.col("pickup_datetime").isNotNull() & F.col("pickup_location_id").isNotNull())
+        .groupBy("taxi_type", "pickup_location_id", F.window("pickup_datetime", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.min(file).alias("first"), F.max(file).alias("last"))
+        .select("taxi_type", "pickup_location_id", F.col("w.start").alias("at"), "trips", "first", "last")
+        .checkpoint(eager=True)
     )
-    ends = plausible.groupBy("taxi_type").agg(F.max(fy * 12 + fm).alias("_last"))
-    end_ts = F.make_timestamp_ntz(
-        (F.col("_last") / 12).cast("int"), F.col("_last") % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+
+    def month_start(month):
+        year = F.floor(month / 12).cast("int")
+        return F.make_timestamp_ntz(year, month % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+    covered = counts.groupBy("taxi_type").agg(
+        month_start(F.min("first")).alias("start"), month_start(F.max("last") + 1).alias("end")
     )
     # One row per fleet: a bounded side, sent to every task.
-    return plausible.join(F.broadcast(ends.select("taxi_type", end_ts.alias("end"))), "taxi_type")
+    return counts.drop("first", "last").join(F.broadcast(covered), "taxi_type")
 
 
-def _seasonal_means(rows: DataFrame, origin: str, days: int) -> DataFrame:
-    """Mean trips per fleet, zone, weekday and hour over the ``days`` before ``origin``."""
-    window = (F.col("pickup_datetime") < F.col(origin)) & (
-        F.col("pickup_datetime") >= F.timestamp_add("DAY", F.lit(-days), F.col(origin))
-    )
+def _seasonal_means(history: DataFrame, origin: str) -> DataFrame:
+    """Weighted mean of trips per fleet, zone, weekday and hour over all weeks before ``origin``."""
+    weeks_ago = F.floor((F.timestamp_diff("HOUR", F.col("at"), F.col(origin)) - 1) / 168)
+    weeks = F.ceil(F.timestamp_diff("HOUR", F.col("start"), F.col(origin)) / 168)
+    all_weights = (1 - F.pow(F.lit(_WEEKLY), weeks)) / (1 - _WEEKLY)
     return (
-        rows.where(window)
-        .groupBy(
-            "taxi_type",
-            "pickup_location_id",
-            origin,
-            F.weekday("pickup_datetime").alias("weekday"),
-            F.hour("pickup_datetime").alias("hour"),
-        )
-        .agg((F.count(F.lit(1)) / F.lit(days // 7)).alias("expected_trips"))
+        history.where(F.col("at") < F.col(origin))
+        .groupBy("taxi_type", "pickup_location_id", origin, F.weekday("at").alias("weekday"), F.hour("at").alias("hour"))
+        .agg(F.sum(F.col("trips") * F.pow(F.lit(_WEEKLY), weeks_ago) / all_weights).alias("expected_trips"))
     )
 
 
 def demand_forecast(facts: DataFrame) -> DataFrame:
     """Expected trips per fleet, pickup zone and hour for the week after the data ends.
 
-    The forecast for an hour is the mean of the trips in the same weekday and
-    hour over the four weeks before the end of the data."""
-    means = _seasonal_means(_plausible_with_end(facts), "end", HISTORY_DAYS)
+    The forecast for an hour is the weighted mean of the trips in the same weekday
+    and hour over the whole history, in which recent weeks count most. Trips that
+    arrived in a later file count like any other; pickups dated after the last
+    file's month are no history."""
+    means = _seasonal_means(hourly_history(facts), "end")
     days_ahead = F.pmod(F.col("weekday") - F.weekday("end"), F.lit(7))
     forecast_hour = F.timestamp_add("HOUR", days_ahead * 24 + F.col("hour"), F.col("end"))
     return means.select("taxi_type", "pickup_location_id", forecast_hour.alias("forecast_hour"), "expected_trips")
@@ -233,22 +276,17 @@ def demand_forecast(facts: DataFrame) -> DataFrame:
 def forecast_backtest(facts: DataFrame) -> DataFrame:
     """Score the same forecast on the last week of data it did not see.
 
-    The final week before the end is held out; the forecast made from the
-    four weeks before it is compared, per fleet, zone and hour slot, with the
+    The final week before the end is held out; the forecast made from all that
+    lies before it is compared, per fleet, zone and hour slot, with the
     trips that happened (a slot missing on either side counts as zero).
     Returns per fleet the slots, actual and forecast trips, the mean absolute
     error and the weighted absolute percentage error."""
-    rows = _plausible_with_end(facts).withColumn("cutoff", F.timestamp_add("DAY", F.lit(-HORIZON_DAYS), F.col("end")))
-    forecast = _seasonal_means(rows, "cutoff", HISTORY_DAYS).drop("cutoff")
+    history = hourly_history(facts).withColumn("cutoff", F.timestamp_add("DAY", F.lit(-HORIZON_DAYS), F.col("end")))
+    forecast = _seasonal_means(history, "cutoff").drop("cutoff")
     actual = (
-        rows.where((F.col("pickup_datetime") >= F.col("cutoff")) & (F.col("pickup_datetime") < F.col("end")))
-        .groupBy(
-            "taxi_type",
-            "pickup_location_id",
-            F.weekday("pickup_datetime").alias("weekday"),
-            F.hour("pickup_datetime").alias("hour"),
-        )
-        .agg(F.count(F.lit(1)).cast("double").alias("actual_trips"))
+        history.where((F.col("at") >= F.col("cutoff")) & (F.col("at") < F.col("end")))
+        .groupBy("taxi_type", "pickup_location_id", F.weekday("at").alias("weekday"), F.hour("at").alias("hour"))
+        .agg(F.sum("trips").cast("double").alias("actual_trips"))
     )
     keys = ["taxi_type", "pickup_location_id", "weekday", "hour"]
     slots = forecast.join(actual, keys, "full").select(

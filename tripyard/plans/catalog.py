@@ -69,15 +69,15 @@ def register_lake(
 TRUSTED_VIEWS = ("green_taxi", "yellow_taxi", "zone_lookup_taxi")
 
 
-def register_views(spark: SparkSession, lake_root: str, prefix: str = "") -> dict[str, str]:
+def register_views(spark: SparkSession, lake_root: str, prefix: str = "", suffix: str = "") -> dict[str, str]:
     """Name the current versions of the three trusted tables as temporary views
     for SQL in this session; returns view name to table folder."""
     views = {}
     trusted = {f.contract: trusted_root(lake_root, f) for f in FLEETS}
     trusted["zone_lookup_taxi"] = zones_root(lake_root)
     for table, root in trusted.items():
-        snapshots.read_version(spark, root).createOrReplaceTempView(f"{prefix}{table}")
-        views[f"{prefix}{table}"] = root
+        snapshots.read_version(spark, root).createOrReplaceTempView(f"{prefix}{table}{suffix}")
+        views[f"{prefix}{table}{suffix}"] = root
     return views
 
 

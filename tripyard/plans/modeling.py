@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, flow_pairs, pagerank
 from tripyard.operators.models import (
+    busiest_zone_groups,
     demand_forecast,
     forecast_backtest,
     least_squares_fare,
@@ -49,6 +50,11 @@ def zone_hour_profile_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return zone_profile_clusters(trip_facts(spark, source_dir))
 
 
+def busiest_zone_profile_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five groups of pickup zones with alike hourly profiles, the same in every run."""
+    return busiest_zone_groups(trip_facts(spark, source_dir))
+
+
 def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected trips per fleet, zone and hour for the week after the data ends."""
     return demand_forecast(trip_facts(spark, source_dir))
@@ -59,26 +65,24 @@ def zone_demand_forecast_backtest(spark: SparkSession, source_dir: str) -> DataF
     return forecast_backtest(trip_facts(spark, source_dir))
 
 
-_PLAUSIBLE_SQL = """
+ZONE_DEMAND_FORECAST_BACKTEST_SQL = TRIP_FACTS_SQL + """
 , p AS (
   SELECT taxi_type, pickup_location_id, pickup_datetime,
-         TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 1) AS INTEGER) AS fy,
-         TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 2) AS INTEGER) AS fm, year, month
+         TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 1) AS INTEGER) * 12
+         + TRY_CAST(regexp_extract(source_file, 'trip_(\\d{4})_(\\d{2})\\.parquet$', 2) AS INTEGER) AS m
   FROM trips WHERE pickup_datetime IS NOT NULL AND pickup_location_id IS NOT NULL
 ),
-q AS (SELECT * FROM p WHERE year = fy AND month = fm),
-e AS (SELECT taxi_type, max(fy * 12 + fm) AS last FROM q GROUP BY 1),
-r AS (
-  SELECT q.*, make_timestamp(CAST(floor(last / 12) AS BIGINT), last % 12 + 1, 1, 0, 0, 0) - INTERVAL 7 DAY AS cutoff,
-         make_timestamp(CAST(floor(last / 12) AS BIGINT), last % 12 + 1, 1, 0, 0, 0) AS stop
-  FROM q JOIN e USING (taxi_type)
-)
-"""
-
-ZONE_DEMAND_FORECAST_BACKTEST_SQL = TRIP_FACTS_SQL + _PLAUSIBLE_SQL + """
-, f AS (
-  SELECT taxi_type, pickup_location_id, isodow(pickup_datetime) AS wd, hour(pickup_datetime) AS h, count(*) / 4.0 AS f
-  FROM r WHERE pickup_datetime < cutoff AND pickup_datetime >= cutoff - INTERVAL 28 DAY GROUP BY 1, 2, 3, 4
+e AS (
+  SELECT taxi_type, make_timestamp((min(m) - 1) // 12, (min(m) - 1) % 12 + 1, 1, 0, 0, 0) AS start,
+         make_timestamp(max(m) // 12, max(m) % 12 + 1, 1, 0, 0, 0) AS stop
+  FROM p GROUP BY 1
+),
+r AS (SELECT p.*, start, stop, stop - INTERVAL 7 DAY AS cutoff FROM p JOIN e USING (taxi_type)),
+f AS (
+  SELECT taxi_type, pickup_location_id, isodow(pickup_datetime) AS wd, hour(pickup_datetime) AS h,
+         sum(pow(0.5, ((date_diff('hour', date_trunc('hour', pickup_datetime), cutoff) - 1) // 168) / 4.0))
+         / any_value((1 - pow(0.5, ceil(date_diff('hour', start, cutoff) / 168.0) / 4.0)) / (1 - pow(0.5, 0.25))) AS f
+  FROM r WHERE pickup_datetime < cutoff GROUP BY 1, 2, 3, 4
 ),
 a AS (
   SELECT taxi_type, pickup_location_id, isodow(pickup_datetime) AS wd, hour(pickup_datetime) AS h,

@@ -83,9 +83,12 @@ def publish(
 
 
 def read_version(
-    spark: SparkSession, table_root: str, version: int | None = None
+    spark: SparkSession, table_root: str, version: int | None = None, merge_schema: bool = False
 ) -> DataFrame:
-    """The table at ``version``, or at its latest complete version."""
+    """The table at ``version``, or at its latest complete version.
+
+    ``merge_schema`` reads the footers of all files, for tables that later
+    appends gave more columns."""
     if version is None:
         version = current_version(spark, table_root)
         if version is None:
@@ -93,7 +96,19 @@ def read_version(
     elif version not in versions(spark, table_root):
         raise FileNotFoundError(f"version {version} of {table_root} is missing or incomplete")
     target = version_path(table_root, version)
-    return spark.read.option("basePath", target).parquet(target)
+    return spark.read.option("basePath", target).option("mergeSchema", merge_schema).parquet(target)
+
+
+def changes(
+    spark: SparkSession, table_root: str, old: int | None, new: int, keys: list[str], figure: str
+) -> DataFrame:
+    """``keys``, old_count and new_count of each figure that differs between two versions.
+
+    A figure missing from a version is null there; ``old`` None means an empty table."""
+    after = read_version(spark, table_root, new).select(*keys, F.col(figure).alias("new_count"))
+    before = after.where(F.lit(False)) if old is None else read_version(spark, table_root, old).select(*keys, figure)
+    both = before.toDF(*keys, "old_count").join(after, keys, "full")
+    return both.where(~F.col("old_count").eqNullSafe(F.col("new_count"))).select(*keys, "old_count", "new_count")
 
 
 def data_files(spark: SparkSession, table_root: str, version: int) -> list[str]:

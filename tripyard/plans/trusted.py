@@ -23,7 +23,7 @@ from tripyard.functions import file_year
 from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
 from tripyard.session import new_lake, total_bytes
-from tripyard.sources.trips import raw_trips, read_table, standardized_fleet
+from tripyard.sources.trips import new_columns, raw_trips, read_raw_files, read_table, standardized_fleet
 from tripyard.sources.sql import ZONES_SQL
 from tripyard.sources.zones import parse_zone_lines
 
@@ -83,10 +83,20 @@ def build_fleet(
     raw = raw_trips(spark, source_dir, fleet)
     table_root = trusted_root(lake_root, fleet)
     input_bytes = total_bytes(spark, [fleet.raw_path(source_dir)])
-    version = write_trusted(standardized_fleet(raw, fleet), table_root, input_bytes, mode)
+    rows = standardized_fleet(raw, fleet, new_columns(raw, fleet))
+    version = write_trusted(rows, table_root, input_bytes, mode)
     return snapshots.read_version(spark, table_root, version)
 
 
+def load_files(spark: SparkSession, paths: list[str], fleet: Fleet, lake_root: str, mode: str = "append") -> DataFrame:
+    """Standardise landed files into the fleet's trusted table and read it back.
+
+    Files may carry columns that others lack; rows of those have null there."""
+    rows = read_raw_files(spark, paths, fleet)
+    write_trusted(rows, trusted_root(lake_root, fleet), total_bytes(spark, paths), mode)
+    return read_trusted(spark, lake_root, fleet)
+
+
 def trusted_root(lake_root: str, fleet: Fleet) -> str:
     return f"{lake_root.rstrip('/')}/trusted/{fleet.contract}"
 
@@ -96,7 +106,8 @@ def zones_root(lake_root: str) -> str:
 
 
 def read_trusted(spark: SparkSession, lake_root: str, fleet: Fleet) -> DataFrame:
-    return snapshots.read_version(spark, trusted_root(lake_root, fleet))
+    """The fleet's current trusted table with every column any of its loads brought."""
+    return snapshots.read_version(spark, trusted_root(lake_root, fleet), merge_schema=True)
 
 
 def build_trusted_green(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,7 +196,7 @@ def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARG
         .persist()
     )
     tasks = slots.agg(F.sum("slots")).first()[0] or 1
-    table = snapshots.read_version(spark, table_root, current)
+    table = snapshots.read_version(spark, table_root, current, merge_schema=True)
     row_hash = F.xxhash64(*[F.col(c) for c in table.columns])
     # One row per partition folder: bounded by the calendar, so it is broadcast.
     spread = (

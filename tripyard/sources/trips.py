@@ -27,19 +27,33 @@ def raw_trips(spark: SparkSession, source_dir: str, fleet: Fleet) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, paths: list[str], fleet: Fleet) -> DataFrame:
-    """Standardised rows of several landed files whose column types may drift.
+    """Standardised rows of several landed files whose columns may drift.
 
     Files are grouped by footer schema so each group is one scan; the groups are
     standardised separately (which casts them to one shape) and concatenated.
+    Columns that only some files carry are kept and are null for the others.
+    Rows without a source_file get the key of the landed file they lie in.
     """
     by_schema: dict[str, list[str]] = {}
     for path in paths:
         schema = spark.read.parquet(path).schema
         by_schema.setdefault(schema.json(), []).append(path)
-    parts = [standardized_fleet(spark.read.parquet(*group), fleet) for group in by_schema.values()]
+    parts = []
+    for group in by_schema.values():
+        raw = spark.read.parquet(*group)
+        if "source_file" not in raw.columns:
+            key = F.regexp_extract("_metadata.file_path", r"(raw/[^/]+/[^/]+)$", 1)
+            raw = raw.withColumn("source_file", key)
+        parts.append(standardized_fleet(raw, fleet, new_columns(raw, fleet)))
     if not parts:
         raise ValueError(f"no input files for fleet {fleet.name}")
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def new_columns(df: DataFrame, fleet: Fleet) -> tuple[str, ...]:
+    """Columns of raw rows that the fleet's declaration does not know."""
+    known = {name.lower() for name, _ in fleet.raw_columns}
+    return tuple(c for c in df.columns if c.lower() not in known)
 
 
 def _quoted(name: str) -> str:
