@@ -11,10 +11,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.plans import publish as snapshots
 from tripyard.plans.catalog import build_lake
-from tripyard.plans.ingest import copy_landed, landing_plan, zone_landing_plan
+from tripyard.plans.ingest import ZONE_DEST_KEY, ZONE_SOURCE_KEY, copy_landed, landing_plan, zone_landing_plan
 from tripyard.session import new_lake
 from tripyard.sources.trips import read_table
 from tripyard.plans.reports import REFRESH_REFINED_SQL
@@ -27,16 +28,17 @@ def land(
     source_root: str | None = None,
     landing_root: str | None = None,
 ) -> None:
-    """Plan the requested landings, record the plan, and copy the files when
-    both bucket roots are given (file-system URIs or absolute paths)."""
+    """Plan the requested landings, copy the files when both bucket roots are given
+    (file-system URIs or absolute paths), and record the plan once they are copied."""
     requests = read_table(spark, source_dir, "ingest_requests")
     listing = read_table(spark, source_dir, "bucket_objects")
     trips = landing_plan(requests, listing)
     zones = zone_landing_plan(requests, listing)
+    if source_root and landing_root:
+        lookup = zones.select("status", F.lit(ZONE_SOURCE_KEY).alias("source_key"), F.lit(ZONE_DEST_KEY).alias("dest_key"))
+        copy_landed(spark, trips.select(*lookup.columns).union(lookup), source_root, landing_root)
     snapshots.publish(trips.coalesce(1), f"{lake_root}/landing/trip_batches")
     snapshots.publish(zones.coalesce(1), f"{lake_root}/landing/zone_lookup")
-    if source_root and landing_root:
-        copy_landed(spark, trips, source_root, landing_root)
 
 
 def run_lakehouse(
