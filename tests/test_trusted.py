@@ -163,3 +163,14 @@ def test_records_per_file_cap_splits_files(spark, scratch):
     folder = f"{snapshots.version_path(root, 1)}/year=2019/month=5".replace("file:", "")
     assert len([n for n in os.listdir(folder) if n.endswith(".parquet")]) == 4
     assert snapshots.read_version(spark, root).count() == 10
+
+
+def test_incremental_load_takes_rows_without_a_file_once(spark, scratch):
+    jan = "raw/green_taxi/trip_2019_01.parquet"
+    rows = [{"pickup_datetime": ts("2019-01-05 10:00:00"), "source_file": name} for name in (jan, None, None)]
+    raw, root = raw_rows(spark, GREEN, rows), f"{scratch}/runs"
+    assert incremental.load_new_files(spark, raw.where("source_file IS NOT NULL"), GREEN, root) == 1
+    assert incremental.load_new_files(spark, raw, GREEN, root) == 1
+    assert incremental.load_new_files(spark, raw, GREEN, root) == 0
+    assert snapshots.read_version(spark, root).count() == 3
+    assert spark.read.parquet(f"{root}/_ledger/b000002").first().source_file == incremental.NO_FILE

@@ -5,6 +5,7 @@ of which the table has no rows yet and appends its standardised rows into the
 partitions of their pickup month; rows already in the table are never touched,
 so a late row in a later file cannot erase its month. Since the table itself
 tells what it holds, full builds and compactions need no record of their own.
+Rows that name no file count as one file and are loaded once, as a batch of their own.
 
 Protocol for one batch ``b`` (safe to stop at any point and rerun):
 
@@ -28,6 +29,10 @@ from tripyard.session import new_lake
 from tripyard.sources.trips import raw_trips, standardized_fleet
 
 
+#: Stands in the ledger for the rows that name no file.
+NO_FILE = "_no_source_file"
+
+
 def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
     """Files whose rows the table's current version holds, one row per file."""
     version = snapshots.current_version(spark, table_root)
@@ -39,20 +44,26 @@ def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
 def load_new_files(spark: SparkSession, raw: DataFrame, fleet: Fleet, table_root: str) -> int:
     """Load the files of ``raw`` not loaded before; return how many were new.
 
-    Rows that name no file can't be told from loaded ones and are left to full builds."""
+    Rows that name no file are loaded while the table has none of their kind."""
     batches.settle(spark, table_root)
-    files = raw.select("source_file").where("source_file IS NOT NULL").distinct()
+    files, loaded = raw.select("source_file").distinct(), loaded_files(spark, table_root)
     # Files are monthly, so their names are few; as a literal filter they are pushed
     # into the Parquet scan, which skips row groups of files already loaded.
-    names = [r.source_file for r in files.join(loaded_files(spark, table_root), "source_file", "left_anti").collect()]
-    if not names:
-        return 0
+    new = [r.source_file for r in files.join(loaded, files["source_file"].eqNullSafe(loaded["source_file"]), "left_anti").collect()]
+    names = [n for n in new if n is not None]
+    if names:
+        _load_batch(spark, raw.where(F.col("source_file").isin(names)), names, fleet, table_root)
+    if None in new:
+        _load_batch(spark, raw.where("source_file IS NULL"), [NO_FILE], fleet, table_root)
+    return len(new)
+
+
+def _load_batch(spark: SparkSession, raw: DataFrame, names: list[str], fleet: Fleet, table_root: str) -> None:
     batch = batches.next_batch(spark, table_root)
-    rows = standardized_fleet(raw.where(F.col("source_file").isin(names)), fleet)
+    rows = standardized_fleet(raw, fleet)
     rows.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(f"{table_root}/_staging/b{batch:06d}")
     spark.createDataFrame([(n,) for n in names], "source_file string").coalesce(1).write.parquet(f"{table_root}/_ledger/b{batch:06d}")
     batches.move_staged(spark, table_root, batch)
-    return len(names)
 
 
 def partition_summary(table: DataFrame, label: str) -> DataFrame:
