@@ -1,8 +1,9 @@
 """Each operator over the tables of a source folder.
 
 The functions take a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``benchmark.parquet``. They read whole tables and whole
-texts and return one row per document, with long results as digests.
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. They read whole
+tables and whole texts and return one row per document, with long results as
+digests, or one per whitened component or hard negative.
 """
 
 from __future__ import annotations
@@ -12,7 +13,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_dedup, licenses, line_dedup, personal_data, secrets, sequence_model, shingle_join, spans, toxicity
+from tripyard.llm import (
+    bottom_k,
+    byte_pairs,
+    decontaminate,
+    exact_dedup,
+    hard_negatives,
+    licenses,
+    line_dedup,
+    personal_data,
+    secrets,
+    sequence_model,
+    shingle_join,
+    spans,
+    toxicity,
+    vectors,
+    whitening,
+)
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -105,3 +122,47 @@ def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines of documents that repeat, exactly or nearly, a line before."""
     found = line_dedup.repeated_lines(table(spark, source, "documents"), ["doc_id"])
     return found.select("row.doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated")
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, in steps of 1/64 and moved far from zero."""
+    found = table(spark, source, "embeddings").where(vectors.finite(F.col("embedding")))
+    found = found.select("vec_id", vectors.on_grid(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    model = whitening.fit(found)
+    explained, error, n = (model.explained.tolist(), model.identity_error, model.n) if model else ([], 0.0, 0)
+    return whitening.whiten(found, model, ["vec_id"]).select(
+        "row.vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation"
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def hard_negative_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, after one label in seven is moved on as label noise."""
+    found = table(spark, source, "embeddings").where(vectors.finite(F.col("embedding")))
+    found = found.select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        vectors.on_grid(F.col("embedding"), 256).alias("vector"),
+    )
+    return hard_negatives.mine(found, F.col("id") % 50 == 0)
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half replaced, and how alike they are."""
+    found = bottom_k.against_next(table(spark, source, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("sketch").cast("string").alias("fingerprint"),
+        F.col("edited_sketch").cast("string").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
