@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.fleets import FLEETS
 from tripyard.plans import publish as snapshots
 from tripyard.plans.reports import REFINED_TABLES, refresh_from_facts
-from tripyard.plans.trusted import build_fleet, load_zones, trusted_root, zones_root
+from tripyard.plans.trusted import build_fleet, compact_table, load_zones, trusted_root, zones_root
 from tripyard.session import new_lake
 from tripyard.sources.trips import facts_of, read_table
 
@@ -55,7 +55,10 @@ def register_lake(
     trusted = {f.contract: trusted_root(lake_root, f) for f in FLEETS}
     trusted["zone_lookup_taxi"] = zones_root(lake_root)
     for table, root in trusted.items():
-        location = snapshots.version_path(root, snapshots.current_version(spark, root))
+        version = snapshots.current_version(spark, root)
+        if list(snapshots.locations(spark, root, version)) != [snapshots.version_path(root, version)]:
+            version = compact_table(spark, root)  # a catalog table has one folder, so bring replaced partitions together
+        location = snapshots.version_path(root, version)
         register_table(spark, trusted_db, table, location, partitioned=True)
         registered.append((trusted_db, table))
     for table in REFINED_TABLES:

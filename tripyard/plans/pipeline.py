@@ -1,9 +1,11 @@
 """The whole lakehouse run as one Spark application: land requested files,
 build the trusted trip and zone tables, and publish the refined reports.
 
-Steps run in order and the first failure stops the run with its error.
-Every table is rebuilt as a new version from all landed input, so running the
-job twice leaves every table's content unchanged.
+Steps run in order and the first failure stops the run with its error. Given
+the source and the landing folder, the job copies the requested files and brings
+the trusted tables up to date with what has landed. Without them it takes the raw
+trip tables for what has landed and rebuilds the trusted tables as new versions.
+Either way, running the job twice leaves every table's content unchanged.
 """
 
 from __future__ import annotations
@@ -15,10 +17,13 @@ from pyspark.sql import functions as F
 
 from tripyard.plans import publish as snapshots
 from tripyard.plans.catalog import build_lake
-from tripyard.plans.ingest import ZONE_DEST_KEY, ZONE_SOURCE_KEY, copy_landed, landing_plan, zone_landing_plan
+from tripyard.fleets import FLEETS
+from tripyard.plans.ingest import ZONE_DEST_KEY, ZONE_SOURCE_KEY, landing_plan, zone_landing_plan
+from tripyard.plans.landing import copy_landed, load_landed
 from tripyard.session import new_lake
-from tripyard.sources.trips import read_table
-from tripyard.plans.reports import REFRESH_REFINED_SQL
+from tripyard.sources.trips import facts_of, read_table
+from tripyard.plans.reports import REFRESH_REFINED_SQL, refresh_from_facts
+from tripyard.plans.trusted import read_trusted
 
 
 def land(
@@ -50,6 +55,9 @@ def run_lakehouse(
     landing_root: str | None = None,
 ) -> DataFrame:
     land(spark, source_dir, lake_root, source_root, landing_root)
+    if source_root and landing_root:
+        load_landed(spark, landing_root, lake_root, as_of)
+        return refresh_from_facts(spark, facts_of({f.label: read_trusted(spark, lake_root, f) for f in FLEETS}), f"{lake_root}/refined")
     return build_lake(spark, source_dir, lake_root, as_of)
 
 

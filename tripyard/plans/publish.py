@@ -6,6 +6,10 @@ publish writes a complete new version; a version counts only once Spark's
 earlier versions stay readable. Nothing is ever deleted: replacing a table
 means publishing a new version.
 
+A version may also replace some partitions only. It then names the partition
+folders that it takes over from earlier versions in ``_inherited/v000NNN``, so a
+correction of one month moves no other month.
+
 A version can also get a manifest, a text file listing its data files, at
 ``_manifests/v000NNN/manifest`` for readers that do not know about versions. This
 assumes one writer per table at a time; it is not a full ACID protocol.
@@ -14,9 +18,11 @@ assumes one writer per table at a time; it is not a full ACID protocol.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tripyard.session import hadoop_fs, list_dir, path_exists
 
@@ -95,8 +101,80 @@ def read_version(
             raise FileNotFoundError(f"no complete version under {table_root}")
     elif version not in versions(spark, table_root):
         raise FileNotFoundError(f"version {version} of {table_root} is missing or incomplete")
-    target = version_path(table_root, version)
-    return spark.read.option("basePath", target).option("mergeSchema", merge_schema).parquet(target)
+    parts = [
+        spark.read.option("basePath", base).option("mergeSchema", merge_schema).parquet(*paths)
+        for base, paths in locations(spark, table_root, version).items()
+    ]
+    if len(parts) == 1:
+        return parts[0]
+    # a folder that stands for null gives no hint of its column's type; the other parts do
+    types = {f.name: f.dataType for part in parts for f in part.schema if f.dataType != StringType()}
+    alike = [part.select(*[F.col(f"`{c}`").cast(types.get(c, StringType())).alias(c) for c in part.columns]) for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alike)
+
+
+def _inherited_path(table_root: str, version: int) -> str:
+    return f"{table_root.rstrip('/')}/_inherited/v{version:06d}"
+
+
+def locations(spark: SparkSession, table_root: str, version: int) -> dict[str, list[str]]:
+    """Where a version's data lies: folders of versions, each with the folders to read in it."""
+    own, listed = version_path(table_root, version), _inherited_path(table_root, version)
+    found: dict[str, list[str]] = {}
+    if path_exists(spark, listed):
+        for row in spark.read.text(listed).collect():  # one line per partition folder
+            owner, _, folder = row.value.partition("/")
+            base = f"{table_root.rstrip('/')}/{owner}"
+            found.setdefault(base, []).append(f"{base}/{folder}")
+    if not found or any(is_dir and "=" in name for name, is_dir, _ in list_dir(spark, own)):
+        found[own] = [own]
+    return found
+
+
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """Partition folders under ``folder``, ``depth`` columns deep, relative to it."""
+    names = [name for name, is_dir, _ in list_dir(spark, folder) if is_dir and "=" in name]
+    return names if depth == 1 else [f"{n}/{below}" for n in names for below in _partition_folders(spark, f"{folder}/{n}", depth - 1)]
+
+
+def partition_folder(names: tuple[str, ...], values: tuple) -> str:
+    """The folder that Spark gives a partition of whole numbers or nulls."""
+    return "/".join(f"{n}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for n, v in zip(names, values))
+
+
+def replace_partitions(df: DataFrame, table_root: str, partition_by: tuple[str, ...], replaced: list[tuple]) -> int:
+    """Publish a version that holds ``df`` in place of the named partitions and all others unchanged.
+
+    ``df`` has rows of the replaced partitions only. The list of folders taken over is
+    written first; the version counts once its data is complete."""
+    spark = df.sparkSession
+    current = current_version(spark, table_root)
+    gone = {partition_folder(partition_by, values) for values in replaced}
+    kept = []
+    for base, paths in locations(spark, table_root, current).items():
+        folders = _partition_folders(spark, base, len(partition_by)) if paths == [base] else [p[len(base) + 1 :] for p in paths]
+        kept += [f"{base.rpartition('/')[2]}/{folder}" for folder in folders if folder not in gone]
+    if kept:
+        fs, path = hadoop_fs(spark, _inherited_path(table_root, next_version(spark, table_root)))
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray("".join(f"{k}\n" for k in sorted(kept)).encode("utf-8")))
+        finally:
+            out.close()
+    return publish(df, table_root, partition_by)
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each different row whose number of copies differs, with old_copies and new_copies.
+
+    Rows need no key: they are equal when all columns are, null and NaN each equal to
+    itself and 0.0 to -0.0. Columns are matched by name; one that only one side has is null on the
+    other. Both sides are counted in one aggregation, so repeated rows combine before they move."""
+    sides = [df.withColumns({"old_copies": F.lit(int(first)), "new_copies": F.lit(int(not first))}) for df, first in ((old, True), (new, False))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    columns = [c for c in both.columns if c not in ("old_copies", "new_copies")]
+    counted = both.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.sum("old_copies").alias("old_copies"), F.sum("new_copies").alias("new_copies"))
+    return counted.where("old_copies != new_copies")
 
 
 def changes(

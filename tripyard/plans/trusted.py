@@ -14,6 +14,7 @@ one month and writes few files; a task never holds more than its share.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,11 +167,12 @@ def partition_sizes(spark: SparkSession, table_root: str, version: int) -> DataF
 
     The data files are listed as a binary-file source without their content,
     so the listing is distributed and the sizes are summed by Spark."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(snapshots.version_path(table_root, version))
-    )
+    parts = [
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("basePath", base).load(paths)
+        .select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "length")
+        for base, paths in snapshots.locations(spark, table_root, version).items()
+    ]
+    files = reduce(DataFrame.unionAll, parts)
     return files.groupBy("year", "month").agg(F.sum("length").alias("bytes"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.fleets import FLEETS, Fleet
+from tripyard.sources.footers import files_by_schema
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,12 +35,8 @@ def read_raw_files(spark: SparkSession, paths: list[str], fleet: Fleet) -> DataF
     Columns that only some files carry are kept and are null for the others.
     Rows without a source_file get the key of the landed file they lie in.
     """
-    by_schema: dict[str, list[str]] = {}
-    for path in paths:
-        schema = spark.read.parquet(path).schema
-        by_schema.setdefault(schema.json(), []).append(path)
     parts = []
-    for group in by_schema.values():
+    for group in files_by_schema(spark, paths) if paths else []:
         raw = spark.read.parquet(*group)
         if "source_file" not in raw.columns:
             key = F.regexp_extract("_metadata.file_path", r"(raw/[^/]+/[^/]+)$", 1)

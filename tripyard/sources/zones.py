@@ -71,3 +71,9 @@ def read_zone_csv(spark, path: str):
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def file_lines(spark, path: str) -> DataFrame:
+    """A landed lookup file as line_no and line. The lookup is small, so its lines are numbered in one task."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\r?\n")))
+    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
