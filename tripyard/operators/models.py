@@ -4,7 +4,7 @@ and a seasonal demand forecast from grouped history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import file_month, file_year, minutes_between
@@ -138,6 +138,62 @@ def tip_classifier_report(facts: DataFrame, seed: int = 42, test_fraction: float
     )
 
 
+TIP_FEATURES = ("hour", "weekday", "pickup_location_id", "dropoff_location_id", "trip_distance", "fare_amount")
+#: Trips' worth of the overall share that goes into every leaf, so that no outcome is ruled out.
+_PRIOR = 20
+
+
+def card_trips(facts: DataFrame) -> DataFrame:
+    """Card-paid trips with a pickup time, the features of the tip model and tip_given (null where no tip is known)."""
+    tip = F.nanvl("tip_amount", F.lit(None).cast("double"))
+    return facts.where((F.col("payment_type") == 1) & F.col("pickup_datetime").isNotNull()).withColumns(
+        {"hour": F.hour("pickup_datetime"), "weekday": F.weekday("pickup_datetime"), "tip_given": tip > 0}
+    )
+
+
+def tip_probabilities(trips: DataFrame, since: str) -> tuple[DataFrame, float]:
+    """Learn from card trips before a day whether a tip is given, and give every later one its probability.
+
+    Returns the later trips with ``probability``, and the share of tips in the earlier ones. The
+    model is a small tree over both fleets. A leaf's probability is its own share of
+    tips, drawn a little towards the overall one. A missing feature counts as
+    missing and otherwise as the mean. If the earlier trips don't show both outcomes, all get
+    their smoothed share."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    begin = F.lit(since).cast("timestamp_ntz")
+    given = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in TIP_FEATURES}
+    before = (F.col("pickup_datetime") < begin) & F.col("tip_given").isNotNull()
+    later = trips.where(F.col("pickup_datetime") >= begin)
+    means = [F.coalesce(F.avg(value), F.lit(0.0)) for value in given.values()]
+    n, tipped, *means = trips.where(before).agg(F.count(F.lit(1)), F.count_if("tip_given"), *means).first()
+    if not 0 < tipped < n:
+        return later.withColumn("probability", F.lit((tipped + 1) / (n + 2))), tipped / n if n else 0.5
+    filled = [F.coalesce(value, F.lit(mean)).alias(f"{c}_filled") for (c, value), mean in zip(given.items(), means)]
+    missing = [value.isNull().cast("double").alias(f"{c}_missing") for c, value in given.items()]
+    names = [f"{c}_{end}" for end in ("filled", "missing") for c in given]
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    known = assembler.transform(trips.where(before).select(F.col("tip_given").cast("double").alias("label"), *filled, *missing))
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=4, minInstancesPerNode=max(20, n // 2000), minInfoGain=20 / n, seed=1)
+    leaves = tree.fit(known.select("features", "label")).transform(assembler.transform(later.select("*", *filled, *missing)))
+    counts = vector_to_array("rawPrediction")  # the leaf's trips without and with a tip
+    return leaves.withColumn("probability", (counts[1] + _PRIOR * tipped / n) / (counts[0] + counts[1] + _PRIOR)), tipped / n
+
+
+def log_losses(scored: DataFrame, share: float) -> DataFrame:
+    """trips with a known outcome, their log loss under the model, and that of giving every trip ``share``."""
+
+    def loss(p: Column) -> Column:
+        held = F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))
+        return F.avg(-F.log(F.when(F.col("tip_given"), held).otherwise(1 - held)))
+
+    return scored.where("tip_given IS NOT NULL").agg(
+        F.count(F.lit(1)).alias("trips"), loss(F.col("probability")).alias("log_loss"), loss(F.lit(share)).alias("constant_log_loss")
+    )
+
+
 # --- zone profiles ---------------------------------------------------------
 
 

@@ -51,6 +51,34 @@ def trips_with_zone_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.read_version(spark, root)
 
 
+AS_OF_COLUMNS = (
+    "taxi_type", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "total_amount", "source_file",
+    "lookup_year", "lookup_month", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
+)
+
+
+def named_as_of_pickup(trips: DataFrame, zone_names: DataFrame) -> DataFrame:
+    """Every trip with the names that the zone lookup gave both its ends when it began.
+
+    ``zone_names`` has one row per load (year, month) and location_id. A load holds from the
+    start of its month until the next one's, so a trip's load follows from its pickup month
+    alone, and the names come by an equality join on load and id. Trips before the first load,
+    and ids that the load doesn't name, have null names."""
+    loads = sorted(r.year * 12 + r.month - 1 for r in zone_names.select("year", "month").distinct().collect())
+    begun = F.col("year") * 12 + F.col("month") - 1
+    trips = trips.withColumn("load", F.array_max(F.filter(F.lit(loads).cast("array<int>"), lambda since: since <= begun)))
+    for end in ("pickup", "dropoff"):
+        names = zone_names.select(
+            (F.col("year") * 12 + F.col("month") - 1).alias("load"),
+            F.col("location_id").alias(f"{end}_location_id"),
+            F.col("borough").alias(f"{end}_borough"),
+            F.col("zone").alias(f"{end}_zone"),
+        )
+        trips = trips.join(names, ["load", f"{end}_location_id"], "left")
+    dated = {"lookup_year": F.floor(F.col("load") / 12).cast("int"), "lookup_month": (F.col("load") % 12 + 1).cast("int")}
+    return trips.withColumns(dated).select(*AS_OF_COLUMNS)
+
+
 TRIPS_PER_SERVICE_ZONE = """
 WITH zones AS (SELECT DISTINCT service_zone, location_id FROM zone_lookup_tmp WHERE service_zone IS NOT NULL),
 green AS (SELECT pickup_location_id, count(*) AS trips FROM green_taxi_tmp GROUP BY pickup_location_id),

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators.graph import connected_components, flow_edges, flow_nodes, flow_pairs, pagerank
 from tripyard.operators.models import (
     busiest_zone_groups,
+    card_trips,
     demand_forecast,
     forecast_backtest,
     least_squares_fare,
+    log_losses,
     tip_classifier_report,
+    tip_probabilities,
     zone_profile_clusters,
 )
+from tripyard.session import new_lake
 from tripyard.sources.sql import TRIP_FACTS_SQL
 from tripyard.sources.trips import trip_facts
 
@@ -45,6 +49,21 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return tip_classifier_report(trip_facts(spark, source_dir))
 
 
+def tip_given_classifier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of a tip for every card trip from 2020 on, learned from those before.
+
+    The scores are written once; beside them lies ``log_loss``, the model's log loss and
+    that of the earlier share of tips."""
+    lake = new_lake(spark, "tips")
+    scored, share = tip_probabilities(card_trips(trip_facts(spark, source_dir)), "2020-01-01")
+    scored.select(
+        "taxi_type", "pickup_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance", "fare_amount", "tip_given", "probability"
+    ).write.parquet(f"{lake}/scores")
+    scores = spark.read.parquet(f"{lake}/scores")
+    log_losses(scores, share).coalesce(1).write.parquet(f"{lake}/log_loss")
+    return scores
+
+
 def zone_hour_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup zones grouped by the shape of their hourly pickup profile."""
     return zone_profile_clusters(trip_facts(spark, source_dir))

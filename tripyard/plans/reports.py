@@ -47,9 +47,10 @@ def in_years(facts: DataFrame, years: tuple[int, ...] = REPORT_YEARS) -> DataFra
     )
 
 
-def count_cube(facts: DataFrame) -> DataFrame:
-    """Trips by fleet, pickup year, month, hour and int payment code."""
+def count_cube(facts: DataFrame, *also: str) -> DataFrame:
+    """Trips by fleet, pickup year, month, hour and int payment code, and by any other columns given."""
     return facts.groupBy(
+        *also,
         "taxi_type",
         "year",
         "month",
@@ -172,12 +173,17 @@ def trip_count_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_from_facts(spark: SparkSession, facts: DataFrame, refined_root: str) -> DataFrame:
-    """Compute the cube of 2019-2020 trips once, derive the four reports from it,
-    publish each as a new version with a manifest, and summarise what was published.
+    """Compute the cube of 2019-2020 trips once and publish the four reports from it."""
+    return publish_reports(spark, count_cube(in_years(facts)), refined_root)
+
+
+def publish_reports(spark: SparkSession, cube: DataFrame, refined_root: str) -> DataFrame:
+    """Derive the four reports from trip counts, publish each as a new version with a
+    manifest, and summarise what was published.
 
     Any failure raises; nothing is reported as published after an error.
     """
-    cube = count_cube(in_years(facts)).persist()
+    cube = cube.persist()
 
     def publish_one(name: str) -> tuple[str, str, int]:
         table_root = f"{refined_root.rstrip('/')}/{name}"

@@ -26,7 +26,7 @@ from tripyard.plans import publish as snapshots
 from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import new_columns, raw_trips, read_raw_files, read_table, standardized_fleet
 from tripyard.sources.sql import ZONES_SQL
-from tripyard.sources.zones import parse_zone_lines
+from tripyard.sources.zones import parse_zone_lines, zone_attributes
 
 # Input bytes handled by one write task.
 BYTES_PER_WRITE_TASK = 250 * 1024 * 1024
@@ -138,7 +138,10 @@ def load_zones(spark: SparkSession, lines: DataFrame, lake_root: str, as_of: dat
         F.lit(as_of.year).alias("year"),
         F.lit(as_of.month).alias("month"),
     )
-    root = zones_root(lake_root)
+    return _publish_load(spark, stamped, zones_root(lake_root), as_of)
+
+
+def _publish_load(spark: SparkSession, stamped: DataFrame, root: str, as_of: date) -> DataFrame:
     current = snapshots.current_version(spark, root)
     if current is not None:
         kept = snapshots.read_version(spark, root, current).where(
@@ -149,6 +152,12 @@ def load_zones(spark: SparkSession, lines: DataFrame, lake_root: str, as_of: dat
     return snapshots.read_version(spark, root, version)
 
 
+def load_zone_names(spark: SparkSession, parsed: DataFrame, lake_root: str, as_of: date) -> DataFrame:
+    """Keep what the parsed lookup calls each location id as of a load date, beside the names of all earlier loads."""
+    named = zone_attributes(parsed).withColumns({"year": F.lit(as_of.year), "month": F.lit(as_of.month)})
+    return _publish_load(spark, named, f"{lake_root.rstrip('/')}/trusted/zone_names", as_of)
+
+
 def build_trusted_zones(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Parse the zone lookup CSV into the trusted zone table, stamped with the load date."""
     as_of = as_of or date.today()
