@@ -21,9 +21,22 @@ def made_up_texts():
     texts = ["", " ", "a", "<|endoftext|>", "x<|endoftext|><|endoftext|> y", "a" * 700, "'" * 90 + "s", " " * 333 + "b", "\n \n" * 50]
     for alphabet in ("ab", "aB1 '", "'sdtmrevl ", "é漢🙂a ", "\t\n  x", "0123456789", "the cat in!?'s <|endoftext|>"):
         texts += ["".join(rng.choice(alphabet) for _ in range(rng.choice([5, 70, 900]))) for _ in range(40)]
+    white = "\t\n\x0b\x0c\r\x1c\x1f \x85\xa0\u1680\u2000\u2009\u200a\u200b\u2028\u2029\u202f\u205f\u3000"
+    texts += ["".join(rng.choice(white + " 's1a") for _ in range(rng.choice([6, 40, 300]))) for _ in range(300)]
+    texts += [c * 90 + "x" + c for c in white]
     return texts
 
 
+def test_long_texts_at_the_default_size(path):
+    rng = random.Random(12)
+    tokenizer, plain = byte_pairs.load_tokenizer(path), Tokenizer.from_file(path)
+    parts = ["word", " word", "\x85", " \x85", " \u202f", "\u2009!", " ", "\n", "'s", "''", "12", "é"]
+    texts = ["".join(rng.choices(parts, weights=[rng.random() ** 4 for _ in parts], k=25_000)) for _ in range(30)]
+    texts += ["ab" * 40_000, "\u202f" * 50_000 + "x", " " * 70_000, "'" * 60_000 + "s", "x" * 16_384 + " y", "漢字" * 20_000]
+    for text, encoding in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert byte_pairs.encode_text(tokenizer, text) == encoding.ids
+
+
 def test_any_split_gives_the_same_ids(path, monkeypatch):
     tokenizer, plain = byte_pairs.load_tokenizer(path), Tokenizer.from_file(path)
     texts = made_up_texts()

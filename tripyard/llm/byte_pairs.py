@@ -2,11 +2,14 @@
 
 Reads a byte-level BPE tokenizer in the JSON format of the tokenizers library
 and gives the same ids. Texts are encoded inside Spark tasks, batch by batch.
-A long text is encoded by tree concatenation: its halves are encoded on their
-own (the smallest parts in parallel), and around each join a growing window of
-tokens is encoded again until its outer tokens are those that both sides
-already had. From there on both sides are what encoding the whole text gives,
-so the result is exact while no single encoding sees a long text.
+Before merging, the tokenizer splits a text at a pattern, and tokens never cross
+such a split. A long text is therefore cut where a word ends and a space follows,
+which is a split whatever stands around it. What can't be cut so is split by the
+pattern itself, and a piece that is still long is encoded by tree concatenation: its
+halves are encoded on their own (the smallest parts in parallel), and around each
+join a growing window of tokens is encoded again until its outer tokens are those
+that both sides already had. Byte pairs merge alike on either side of a token that
+stays, so from there on both sides are what encoding the whole piece gives.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +30,9 @@ from tripyard.llm.words import blocks, row_and_text
 
 #: How byte-level BPE of this family splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that are encoded at once, and threads that encode the parts of a long text.
+#: The same for the regex library, whose own white space has a few more controls.
+_PIECES = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+#: Characters that are encoded at once (bytes of a long piece), and threads that encode the parts of a long piece.
 LEAF_CHARS = 1 << 14
 THREADS = 2
 
@@ -53,33 +60,57 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
 
 
 def _joined(tokenizer: tiktoken.Encoding, left: list[int], right: list[int]) -> list[int]:
-    """Encoding of a text from those of its two parts."""
+    """Encoding of a piece from those of its two parts."""
     size = 4
-    while size < max(len(left), len(right)):
+    while True:
         a, b = max(len(left) - size, 0), min(size, len(right))
-        try:
-            text = tokenizer.decode_bytes(left[a:] + right[:b]).decode()
-        except UnicodeDecodeError:  # a window edge within a character
-            size += 1
-            continue
-        window = tokenizer.encode_ordinary(text)
+        window = tokenizer._encode_single_piece(tokenizer.decode_bytes(left[a:] + right[:b]))
         if (a == 0 or window[0] == left[a]) and (b == len(right) or window[-1] == right[b - 1]):
             return left[:a] + window + right[b:]
         size *= 2
-    return tokenizer.encode_ordinary(tokenizer.decode_bytes(left + right).decode())
 
 
-def _encode_plain(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    if len(text) <= LEAF_CHARS:
-        return tokenizer.encode_ordinary(text)
-    count = 1 << (-(-len(text) // LEAF_CHARS) - 1).bit_length()
-    edges = [len(text) * k // count for k in range(count + 1)]
-    parts = tokenizer.encode_ordinary_batch([text[a:b] for a, b in zip(edges, edges[1:])], num_threads=THREADS)
+def _encode_piece(tokenizer: tiktoken.Encoding, piece: bytes) -> list[int]:
+    """Encoding of bytes that the pattern leaves whole."""
+    if len(piece) <= LEAF_CHARS:
+        return tokenizer._encode_single_piece(piece)
+    count = 1 << (-(-len(piece) // LEAF_CHARS) - 1).bit_length()
+    edges = [len(piece) * k // count for k in range(count + 1)]
+    with ThreadPoolExecutor(THREADS) as pool:
+        parts = list(pool.map(tokenizer._encode_single_piece, [piece[a:b] for a, b in zip(edges, edges[1:]) if a < b]))
     while len(parts) > 1:
-        parts = [_joined(tokenizer, a, b) for a, b in zip(parts[::2], parts[1::2])]
+        parts = [_joined(tokenizer, *pair) if len(pair) == 2 else pair[0] for pair in (parts[k : k + 2] for k in range(0, len(parts), 2))]
     return parts[0]
 
 
+def _cut(text: str) -> Iterator[str]:
+    """A text in parts of at most LEAF_CHARS, cut where a space follows a word; longer only where there is no such place."""
+    start = 0
+    while len(text) - start > LEAF_CHARS:
+        place = text.rfind(" ", start + 1, start + LEAF_CHARS + 1)
+        while place > start and text[place - 1].isspace():
+            place = text.rfind(" ", start + 1, place)
+        if place <= start:
+            place = text.find(" ", start + LEAF_CHARS + 1)
+            while place > 0 and text[place - 1].isspace():
+                place = text.find(" ", place + 1)
+            place = len(text) if place < 0 else place
+        yield text[start:place]
+        start = place
+    yield text[start:]
+
+
+def _encode_plain(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    ids: list[int] = []
+    for part in _cut(text):
+        if len(part) <= LEAF_CHARS:
+            ids += tokenizer.encode_ordinary(part)
+        else:
+            for piece in _PIECES.findall(part):
+                ids += _encode_piece(tokenizer, piece.encode())
+    return ids
+
+
 def encode_text(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids of a text; the strings of special tokens become those tokens."""
     for token in tokenizer.special_tokens_set:
