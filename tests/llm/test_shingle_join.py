@@ -61,5 +61,5 @@ def test_one_document_of_each_group_stays(spark, documents):
     docs = documents([(4, "a b c d e f"), (2, "a b c d e f"), (9, None), (8, ""), (None, "a b c d e f"), (7, "x")]).withColumnRenamed("source", "label")
     kept = shingle_join.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 2, 7, 8, 9}
+    assert {r.doc_id for r in kept.collect()} == {2, 7, 8, 9}
     assert shingle_join.similar_documents(documents([])).count() == 0

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.groups import one_of_each_group
 from tripyard.llm.words import SPACED, blocks, row_and_text, text_bytes
 from tripyard.session import new_lake
 
@@ -146,6 +147,7 @@ def copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged, without those that equal one with a smaller doc_id."""
-    dropped = copies(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """The documents, all columns unchanged, with one of those whose texts are equal: the one with the smallest doc_id.
+
+    Rows are told apart even where their ids are null or repeated."""
+    return one_of_each_group(docs, lambda rows: copies(rows).select("doc_id", "keep_id"))

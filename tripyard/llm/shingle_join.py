@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import components
+from tripyard.llm.groups import one_of_each_group
 from tripyard.llm.words import SPACED, blocks, ngrams, text_bytes, words
 from tripyard.session import new_lake
 
@@ -296,6 +297,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged, with only the smallest doc_id of each component."""
-    dropped = similar_documents(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """The documents, all columns unchanged, with only the smallest doc_id of each component.
+
+    Rows are told apart even where their ids are null or repeated."""
+    return one_of_each_group(docs, lambda rows: similar_documents(rows).select("doc_id", "component_id"))
