@@ -65,8 +65,11 @@ def publish(
     compression: str = "snappy",
     manifest: bool = False,
     max_records_per_file: int | None = None,
+    rows_per_page: int | None = None,
 ) -> int:
-    """Write ``df`` as the table's next version and return its number."""
+    """Write ``df`` as the table's next version and return its number.
+
+    ``rows_per_page`` limits the rows of a Parquet page, the least that readers can skip."""
     spark = df.sparkSession
     version = next_version(spark, table_root)
     target = version_path(table_root, version)
@@ -80,6 +83,8 @@ def publish(
     )
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if rows_per_page:
+        writer = writer.option("parquet.page.row.count.limit", rows_per_page)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
