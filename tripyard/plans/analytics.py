@@ -901,10 +901,10 @@ _DRAW_RANGE = 1 << 53
 def with_draws(raw: DataFrame, seed: int) -> DataFrame:
     """Raw file rows with ``_draw``, a uniform number in [0, 1) per row.
 
-    The number is a hash of the seed, the row's file and its position in that
-    file, so it does not depend on how files are split into tasks, and
+    The number is a hash of the seed, the name of the row's file and its position in that
+    file, so it does not depend on where the files lie or how they are split into tasks, and
     repeated rows (different positions) draw independently."""
-    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return raw.withColumn("_draw", F.pmod(position, F.lit(_DRAW_RANGE)) / F.lit(float(_DRAW_RANGE)))
 
 
