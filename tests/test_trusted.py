@@ -10,6 +10,7 @@ from tripyard.plans.trusted import (
     compact_table,
     load_zones,
     partition_sizes,
+    sized_for_writing,
     write_tasks,
     write_trusted,
 )
@@ -174,3 +175,12 @@ def test_incremental_load_takes_rows_without_a_file_once(spark, scratch):
     assert incremental.load_new_files(spark, raw, GREEN, root) == 0
     assert snapshots.read_version(spark, root).count() == 3
     assert spark.read.parquet(f"{root}/_ledger/b000002").first().source_file == incremental.NO_FILE
+
+
+def test_large_input_is_sorted_in_several_tasks(spark):
+    rows = [{"pickup_datetime": ts(f"2019-0{1 + k % 2}-03 10:00:00"), "total_amount": float(k)} for k in range(400)]
+    std = standardized_fleet(raw_rows(spark, GREEN, rows), GREEN)
+    sized = sized_for_writing(std, 200 * MIB)
+    tasks = sized.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.countDistinct("month").alias("months")).collect()
+    assert sum(t.n for t in tasks) == 400 and len(tasks) >= 6
+    assert max(t.n for t in tasks) < 150 and sum(t.months for t in tasks) <= len(tasks) + 1

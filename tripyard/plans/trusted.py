@@ -6,9 +6,10 @@ new complete version, so readers keep the old one until the new one is done,
 and append mode adds files to the current version without touching existing
 ones.
 
-Write sizing follows the input: one write task per 250 MiB of input bytes
-(``coalesce``, no shuffle). Landed files are monthly, so a task mostly holds
-one month and writes few files; a task never holds more than its share.
+Write sizing follows the input. A task sorts its rows by partition in memory,
+so one task takes up to 32 MiB of input bytes. A larger input is dealt in ranges
+of month and row hash: a task then holds one month or a few, writes few files, and
+a busy month spans several tasks.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from tripyard.sources.trips import new_columns, raw_trips, read_raw_files, read_
 from tripyard.sources.sql import ZONES_SQL
 from tripyard.sources.zones import parse_zone_lines, zone_attributes
 
-# Input bytes handled by one write task.
+# Input bytes of one write task in size reports.
 BYTES_PER_WRITE_TASK = 250 * 1024 * 1024
+# Input bytes whose rows one task sorts by partition; in memory they take about twenty times as much.
+BYTES_PER_SORT = 32 * 1024 * 1024
 
 PARTITION_COLUMNS = ("year", "month")
 
@@ -41,6 +44,14 @@ def write_tasks(input_bytes: int, bytes_per_task: int = BYTES_PER_WRITE_TASK) ->
     return input_bytes // bytes_per_task + 1
 
 
+def sized_for_writing(df: DataFrame, input_bytes: int, bytes_per_task: int = BYTES_PER_SORT) -> DataFrame:
+    """The rows in as many tasks as their sort by partition needs, those of a month together."""
+    tasks = write_tasks(input_bytes, bytes_per_task)
+    if tasks == 1:
+        return df.coalesce(1)
+    return df.repartitionByRange(tasks, *PARTITION_COLUMNS, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def write_trusted(
     df: DataFrame,
     table_root: str,
@@ -57,7 +68,7 @@ def write_trusted(
     partition into several files.
     """
     spark = df.sparkSession
-    sized = df.coalesce(write_tasks(input_bytes))
+    sized = sized_for_writing(df, input_bytes)
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     batches.settle(spark, table_root)
