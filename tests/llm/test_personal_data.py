@@ -66,3 +66,18 @@ def test_adds_national_numbers_and_spelled_out_addresses(spark, documents):
     got = {r.row.doc_id: [s.found for s in r.spans] for r in personal_data.find(documents(rows), ["doc_id"]).collect()}
     assert all(got[2000 + 10 * n + k] == [text] for n in range(40) for k, text in enumerate(added))
     assert all(got[1000 + k] == [f"10.20.{k % 200}.130"] for k in range(300))
+
+
+def test_trees_learn_from_every_example(spark, documents, monkeypatch):
+    # made-up addresses and numbers
+    rows = [(k, " ".join(f"u{n}@example.org" for n in range(1000)) + f" part {k % 7}.{1000000 + k}.{k}") for k in range(30)]
+    taught = []
+
+    class Recorded(personal_data.GBTClassifier):
+        def fit(self, examples):
+            taught.append(sum(r.n for r in examples.select("n").collect()))
+            return super().fit(examples)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    personal_data.find(documents(rows), ["doc_id"]).count()
+    assert taught[0] > 23_000  # four in five of 30,030
