@@ -184,3 +184,11 @@ def test_large_input_is_sorted_in_several_tasks(spark):
     tasks = sized.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.countDistinct("month").alias("months")).collect()
     assert sum(t.n for t in tasks) == 400 and len(tasks) >= 6
     assert max(t.n for t in tasks) < 150 and sum(t.months for t in tasks) <= len(tasks) + 1
+
+
+def test_many_rows_in_few_bytes_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tripyard.plans.sizing.ROWS_PER_TASK", 100)
+    rows = [{"pickup_datetime": ts(f"2019-0{1 + k % 2}-03 10:00:00"), "total_amount": float(k)} for k in range(400)]
+    sized = sized_for_writing(standardized_fleet(raw_rows(spark, GREEN, rows), GREEN), 10)
+    tasks = [r["count"] for r in sized.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 and max(tasks) < 200

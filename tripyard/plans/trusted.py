@@ -7,8 +7,8 @@ and append mode adds files to the current version without touching existing
 ones.
 
 Write sizing follows the input. A task sorts its rows by partition in memory,
-so one task takes up to 32 MiB of input bytes. A larger input is dealt in ranges
-of month and row hash: a task then holds one month or a few, writes few files, and
+so one task takes up to 32 MiB of input bytes and a million rows, whichever is less.
+A larger input is dealt in ranges of month and row hash: a task then holds one month or a few, writes few files, and
 a busy month spans several tasks.
 """
 
@@ -24,6 +24,7 @@ from tripyard.fleets import FLEETS, GREEN, YELLOW, Fleet
 from tripyard.functions import file_year
 from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
+from tripyard.plans.sizing import in_ranges, row_tasks
 from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import new_columns, raw_trips, read_raw_files, read_table, standardized_fleet
 from tripyard.sources.sql import ZONES_SQL
@@ -46,10 +47,10 @@ def write_tasks(input_bytes: int, bytes_per_task: int = BYTES_PER_WRITE_TASK) ->
 
 def sized_for_writing(df: DataFrame, input_bytes: int, bytes_per_task: int = BYTES_PER_SORT) -> DataFrame:
     """The rows in as many tasks as their sort by partition needs, those of a month together."""
-    tasks = write_tasks(input_bytes, bytes_per_task)
+    tasks = max(write_tasks(input_bytes, bytes_per_task), row_tasks(df))
     if tasks == 1:
         return df.coalesce(1)
-    return df.repartitionByRange(tasks, *PARTITION_COLUMNS, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return in_ranges(df, tasks, *PARTITION_COLUMNS)
 
 
 def write_trusted(
