@@ -24,7 +24,7 @@ from tripyard.fleets import FLEETS, GREEN, YELLOW, Fleet
 from tripyard.functions import file_year
 from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
-from tripyard.plans.sizing import in_ranges, row_tasks
+from tripyard.plans.sizing import ROWS_PER_TASK, in_ranges, row_tasks
 from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import new_columns, raw_trips, read_raw_files, read_table, standardized_fleet
 from tripyard.sources.sql import ZONES_SQL
@@ -200,26 +200,25 @@ def partition_sizes(spark: SparkSession, table_root: str, version: int) -> DataF
 def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the current version as a new one with few, large files per partition.
 
-    Each partition of B bytes gets k = ceil(B / target) slots; rows are spread
-    over (year, month, slot) by a hash of the row, so a hot month is split over
-    k tasks and no partition receives more than k files. The rewrite is a new
+    Each partition of B bytes gets k = ceil(B / target) slots, or one for every
+    million rows if those are more; rows are spread over (year, month, slot) by a
+    hash of the row, so a hot month is split over k tasks and no partition receives
+    more than k files. Tasks take ranges of slots with about equally many rows. The rewrite is a new
     version, so readers switch over only once it is complete.
     """
     batches.settle(spark, table_root)
     current = snapshots.current_version(spark, table_root)
     if current is None:
         raise FileNotFoundError(f"no complete version under {table_root}")
+    table = snapshots.read_version(spark, table_root, current, merge_schema=True)
+    by_bytes = partition_sizes(spark, table_root, current).withColumn("slots", F.ceil(F.col("bytes") / F.lit(target_bytes)))
+    by_rows = table.groupBy(*[F.col(c).cast("int").alias(c) for c in PARTITION_COLUMNS]).agg(F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_TASK)).alias("slots"))
     slots = (
-        partition_sizes(spark, table_root, current)
-        .select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
-            F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("slots"),
-        )
+        by_bytes.select(*PARTITION_COLUMNS, "slots").union(by_rows)
+        .groupBy(*PARTITION_COLUMNS).agg(F.greatest(F.max("slots"), F.lit(1)).cast("int").alias("slots"))
         .persist()
     )
     tasks = slots.agg(F.sum("slots")).first()[0] or 1
-    table = snapshots.read_version(spark, table_root, current, merge_schema=True)
     row_hash = F.xxhash64(*[F.col(c) for c in table.columns])
     # One row per partition folder: bounded by the calendar, so it is broadcast.
     spread = (
@@ -228,7 +227,7 @@ def compact_table(spark: SparkSession, table_root: str, target_bytes: int = TARG
         .drop(slots.month)
         .withColumn("_slot", F.pmod(row_hash, F.coalesce(F.col("slots"), F.lit(1))))
     )
-    rewritten = spread.repartition(tasks, "year", "month", "_slot").drop("slots", "_slot")
+    rewritten = spread.repartitionByRange(tasks, "year", "month", "_slot").drop("slots", "_slot")
     version = snapshots.publish(rewritten.select(*table.columns), table_root, PARTITION_COLUMNS)
     slots.unpersist()
     return version
