@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard.fleets import FLEETS
 from tripyard.plans import batches
 from tripyard.plans import publish as snapshots
+from tripyard.plans.sizing import in_ranges, row_tasks
 from tripyard.plans.trusted import PARTITION_COLUMNS, TARGET_FILE_BYTES, build_fleet, partition_sizes, trusted_root
 from tripyard.session import new_lake
 
@@ -24,7 +25,7 @@ ORDER = (*PARTITION_COLUMNS, "pickup_location_id", "pickup_datetime")
 def cluster_table(spark: SparkSession, table_root: str, target_bytes: int = TARGET_FILE_BYTES, rows_per_page: int = ROWS_PER_PAGE) -> int:
     """Publish the current version anew, its trips in order of month, zone and pickup time.
 
-    Tasks take ranges of that order of about ``target_bytes`` each, so a busy month or
+    Tasks take ranges of that order of about ``target_bytes`` or a million trips each, so a busy month or
     zone spans several. Trips that agree in all four (such as those without a pickup
     time or zone) are spread by a hash of the row."""
     batches.settle(spark, table_root)
@@ -33,7 +34,7 @@ def cluster_table(spark: SparkSession, table_root: str, target_bytes: int = TARG
         raise FileNotFoundError(f"no complete version under {table_root}")
     size = partition_sizes(spark, table_root, current).agg(F.sum("bytes")).first()[0] or 0
     table = snapshots.read_version(spark, table_root, current, merge_schema=True)
-    ranges = table.repartitionByRange(size // target_bytes + 1, *ORDER, F.xxhash64(*[F.col(f"`{c}`") for c in table.columns]))
+    ranges = in_ranges(table, max(size // target_bytes + 1, row_tasks(table)), *ORDER)
     return snapshots.publish(ranges.sortWithinPartitions(*ORDER), table_root, PARTITION_COLUMNS, rows_per_page=rows_per_page)
 
 
