@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.plans.sizing import equal_rows_together
 from tripyard.sources.trips import trip_facts
 
 #: Seconds between two pickups whose riders would share a cab.
@@ -65,7 +66,7 @@ def pairs_to_share(trips: DataFrame) -> DataFrame:
     known = trips.where(F.col("pickup_datetime").isNotNull())
     for zone in zones[1:]:
         known = known.where(F.col(zone).isNotNull() & ~F.col(zone).isin(*UNKNOWN_ZONES))
-    one = known.select(*zones, "vendor_id", "pickup_datetime", "dropoff_datetime").distinct()
+    one = equal_rows_together(known.select(*zones, "vendor_id", "pickup_datetime", "dropoff_datetime")).distinct()
     moments = one.groupBy(*zones, F.col("pickup_datetime").alias("first")).agg(F.count(F.lit(1)).alias("trips"))
     moments = moments.withColumns({"last": F.col("first"), "day": F.to_date("first")})
     runs = _runs(_runs(moments, [*zones, "day"]), zones)
