@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tripyard.fleets import GREEN, YELLOW
 from tripyard.plans.quality import QUARANTINE_RULES, distinct_rows_per_file, file_profile, repeated_records, rule_breaches
+from tripyard.plans.sizing import equal_rows_together
 from tripyard.sources.trips import standardized_fleet
 
 from conftest import raw_rows, ts
@@ -70,3 +71,13 @@ def test_quarantine_split_keeps_every_row_once(spark, small_dir, scratch):
         valid = read_trusted(spark, scratch, fleet)
         assert valid.count() + by_fleet[fleet.label] == raw_trips(spark, small_dir, fleet).count()
         assert valid.where("total_amount < 0 OR pickup_datetime IS NULL").count() == 0
+
+
+def test_equal_rows_share_a_task_of_bounded_size(spark):
+    rows = [{"pickup_datetime": ts(f"2019-01-{1 + k % 20:02d} 10:00:00"), "total_amount": 0.0 if k % 3 else -0.0} for k in range(600)]
+    dealt = equal_rows_together(raw_rows(spark, GREEN, rows), rows_per_task=100)
+    assert dealt.rdd.getNumPartitions() == 7
+    dealt_to = dealt.withColumn("task", F.spark_partition_id()).groupBy("lpep_pickup_datetime")
+    found = dealt_to.agg(F.countDistinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+    assert {(r.tasks, r.n) for r in found} == {(1, 30)}
+    assert dealt.distinct().count() == 20

@@ -2,8 +2,7 @@
 
 Exact repeats are found by grouping on every raw column (nulls group
 together and so do NaNs, which is what "equal" means here); the grouping
-hashes whole rows, so one huge file is spread over many tasks and combined
-map-side before the shuffle.
+deals rows by their values, so one huge file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard.fleets import FLEETS, YELLOW, Fleet
 from tripyard.functions import file_month, file_year
 from tripyard.plans import publish as snapshots
+from tripyard.plans.sizing import equal_rows_together
 from tripyard.plans.trusted import PARTITION_COLUMNS, trusted_root, write_trusted
 from tripyard.session import new_lake, total_bytes
 from tripyard.sources.trips import raw_trips, read_table, standardized_fleet, trip_facts
@@ -59,7 +59,7 @@ def file_profile(raw: DataFrame, fleet: Fleet) -> DataFrame:
     """Quality counts per file from a single scan.
 
     Rows are first collapsed to distinct raw rows with their number of
-    copies (combined map-side); every count is then a sum of copies over the
+    copies; every count is then a sum of copies over the
     distinct rows that meet its condition, and repeats are rows minus
     distinct rows."""
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -150,7 +150,7 @@ def stray_pickup_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_yellow_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardised yellow trips with one copy of each exactly repeated record."""
-    return standardized_fleet(raw_trips(spark, source_dir, YELLOW), YELLOW).distinct()
+    return equal_rows_together(standardized_fleet(raw_trips(spark, source_dir, YELLOW), YELLOW)).distinct()
 
 
 # --- quarantine ------------------------------------------------------------
