@@ -31,7 +31,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def distinct_rows_per_file(raw: DataFrame) -> DataFrame:
     """source_file, rows and distinct_rows of one fleet's raw records."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = equal_rows_together(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
