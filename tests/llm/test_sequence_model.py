@@ -47,3 +47,13 @@ def test_empty_table(spark, documents):
     assert sequence_model.score(documents([])).count() == 0
     row = sequence_model.score(documents([(2, None)])).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (1, 1, 1) and row.score < 0
+
+
+def test_every_word_is_a_context_of_its_own(spark, documents, monkeypatch):
+    monkeypatch.setattr(sequence_model, "RANGE_BYTES", 300_000)
+    # made-up words, each always followed by the same one
+    rows = [(k, f"before{k} after{k} " * 40) for k in range(3000)]
+    mixed = [(3000 + k, f"before{k} after{(k + 1) % 3000} " * 40) for k in range(3000) if zlib.crc32(str(3000 + k).encode()) % 7 == 2]
+    got = {r.doc_id: r for r in sequence_model.score(documents(rows + mixed)).collect()}
+    assert all(got[k].perplexity < 2 for k, _ in rows if not got[k].held_out)
+    assert all(got[k].perplexity > 20 for k, _ in mixed)
