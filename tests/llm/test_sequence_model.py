@@ -57,3 +57,16 @@ def test_every_word_is_a_context_of_its_own(spark, documents, monkeypatch):
     got = {r.doc_id: r for r in sequence_model.score(documents(rows + mixed)).collect()}
     assert all(got[k].perplexity < 2 for k, _ in rows if not got[k].held_out)
     assert all(got[k].perplexity > 20 for k, _ in mixed)
+
+
+def test_scores_equal_the_formula_where_each_pair_is_seen_once(spark, documents):
+    taught, held = (next(k for k in range(99) if (zlib.crc32(str(k).encode()) % 7 == 2) == h) for h in (False, True))
+    got = {r.doc_id: r.score for r in sequence_model.score(documents([(taught, "a b c d"), (held, "a new")])).collect()}
+    # five dishes, each with one customer in one restaurant and so one table everywhere
+    fresh = (sequence_model.PARENT_CONCENTRATION + 5 * sequence_model.PARENT_DISCOUNT) / 6
+    known, unknown = ((n + fresh) / (sequence_model.PARENT_CONCENTRATION + 5) for n in (1 - sequence_model.PARENT_DISCOUNT, 0))
+    assert math.isclose(5 * known + unknown, 1)
+    all_new = (sequence_model.CONCENTRATION + sequence_model.DISCOUNT) / (sequence_model.CONCENTRATION + 1)
+    seen = (1 - sequence_model.DISCOUNT) / (sequence_model.CONCENTRATION + 1) + all_new * known
+    assert math.isclose(got[taught], 5 * math.log10(seen), rel_tol=1e-6)
+    assert math.isclose(got[held], math.log10(seen) + math.log10(all_new * unknown) + math.log10(known), rel_tol=1e-6)
